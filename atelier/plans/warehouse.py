@@ -32,18 +32,6 @@ class DimensionSpec:
     keys: list[str]
     values: list[str]
 
-    @property
-    def columns(self) -> list[str]:
-        return [self.id_col, *self.keys[:1], *self._ordered_rest(), "load_dttm"]
-
-    def _ordered_rest(self) -> list[str]:
-        order = {
-            "d_customer": ["customer_address", "customer_birthday", "customer_email"],
-            "d_craftsman": ["craftsman_address", "craftsman_birthday", "craftsman_email"],
-            "d_product": ["product_description", "product_type", "product_price"],
-        }
-        return order[self.table]
-
 
 CUSTOMER_DIM = DimensionSpec(
     "d_customer", "customer_id", ["customer_name", "customer_email"],
@@ -107,8 +95,8 @@ def resolve_fact_keys(
     """Staged orders with source ids replaced by warehouse ids found by business key.
 
     Several dimension rows with the same key resolve to the smallest id; no
-    match gives NULL. The business keys are resolved once per distinct key,
-    not per order, before the lookups are joined back.
+    match gives NULL. Each lookup holds one row per business key, so the
+    left joins never multiply orders.
     """
     resolved = staged
     for prefix, dim, spec in (
@@ -197,3 +185,34 @@ def load_warehouse(wh: Warehouse, staged: DataFrame, load_ts: datetime) -> Wareh
             "f_order_quarantine": fact.quarantine,
         },
     )
+
+
+def price_restatement(staged: DataFrame, d_product: DataFrame, f_order: DataFrame) -> DataFrame:
+    """How staged price changes would restate past spend.
+
+    Staged products whose business key carries exactly one distinct price
+    (NULL counting as a value) are matched to the dimension by key; for each
+    matched product whose price differs, the change times its fact orders.
+    """
+    keys = PRODUCT_DIM.keys
+    prices = staged.select(*keys, "product_price").distinct().groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_prices"), F.min(F.struct("product_price")).alias("_p")
+    ).where(F.col("_prices") == 1).select(*keys, F.col("_p.product_price").alias("new_price"))
+    d, s = d_product.alias("d"), prices.alias("s")
+    matched = d.join(s, F.col("d.product_name").eqNullSafe(F.col("s.product_name"))
+                     & F.col("d.product_description").eqNullSafe(F.col("s.product_description")))
+    changed = matched.where(~F.col("d.product_price").eqNullSafe(F.col("s.new_price"))).select(
+        F.col("d.product_id").alias("product_id"),
+        F.col("d.product_price").alias("old_price"),
+        F.col("s.new_price").alias("new_price"),
+    )
+    orders = f_order.select("product_id").join(changed.select("product_id"), "product_id", "left_semi") \
+        .groupBy("product_id").agg(F.count(F.lit(1)).alias("n_orders"))
+    result = changed.join(orders, "product_id", "left").withColumn(
+        "n_orders", F.coalesce(F.col("n_orders"), F.lit(0)).cast("bigint")
+    )
+    change = (F.col("new_price") - F.col("old_price")) * F.col("n_orders").cast("decimal(20,0)")
+    return result.select(
+        "product_id", "old_price", "new_price", "n_orders",
+        change.cast("decimal(38,2)").alias("spend_change"),
+    )
