@@ -22,7 +22,13 @@ from pyspark.sql import functions as F
 
 from atelier.functions.measures import latest_of, timestamp_literal
 from atelier.plans.report import craftsman_report, customer_report
-from atelier.schemas import LOAD_LOG_SCHEMA, MEASURE_COLUMNS, CUSTOMER_COLUMNS
+from atelier.schemas import (
+    CRAFTSMAN_REPORT_SCHEMA,
+    CUSTOMER_COLUMNS,
+    LOAD_LOG_SCHEMA,
+    MEASURE_COLUMNS,
+    REPORT_SCHEMA,
+)
 from atelier.sources.tables import Warehouse
 
 # Watermark of an empty load log: older than any load.
@@ -207,3 +213,51 @@ def incremental_craftsman_refresh(
         new_mart, new_log, delta,
         delta_update_keys(delta, "craftsman_id"), delta_insert_keys(delta, "craftsman_id"),
     )
+
+
+# -- publishing a refresh ----------------------------------------------------
+
+CUSTOMER_MART = "customer_report"
+CRAFTSMAN_MART = "craftsman_report"
+LOAD_LOG = "load_dates_external_source"
+
+
+def _published_or_empty(store, name: str, schema) -> DataFrame:
+    return store.read(name, schema) if store.has(name) else store.spark.createDataFrame([], schema)
+
+
+def prepare_refresh(store, wh: Warehouse, mart_name: str = CUSTOMER_MART,
+                    extra_keys: DataFrame | None = None) -> dict[str, str] | None:
+    """Compute a refresh of the published report and write it, unpublished.
+
+    Returns the version folders of the new report and load log, or ``None``
+    when nothing was loaded after the watermark. A missing load log is
+    created empty (every order counts as new); a missing report starts empty.
+    """
+    schema = REPORT_SCHEMA if mart_name == CUSTOMER_MART else CRAFTSMAN_REPORT_SCHEMA
+    mart = _published_or_empty(store, mart_name, schema)
+    log = _published_or_empty(store, LOAD_LOG, LOAD_LOG_SCHEMA)
+    if mart_name == CUSTOMER_MART:
+        result = incremental_refresh(wh, mart, log, extra_keys)
+    else:
+        result = incremental_craftsman_refresh(wh, mart, log)
+    if result.delta.isEmpty():
+        return None
+    return {
+        mart_name: store.write_version(mart_name, result.mart),
+        LOAD_LOG: store.write_version(LOAD_LOG, result.load_log),
+    }
+
+
+def refresh_published_report(store, wh: Warehouse, mart_name: str = CUSTOMER_MART,
+                             extra_keys: DataFrame | None = None) -> DataFrame:
+    """Refresh the report in ``store`` and publish it together with its load log.
+
+    The report and the log become current in one manifest, so the watermark
+    never runs ahead of the report. A run that stops before publishing leaves
+    the previous report and log current; running again starts from them.
+    """
+    folders = prepare_refresh(store, wh, mart_name, extra_keys)
+    if folders is not None:
+        store.publish(folders)
+    return store.read(mart_name)

@@ -11,7 +11,12 @@ starts again from the last published manifest.
 Layout under the store root::
 
     <root>/<table>/<version>/part-*.parquet   table data (Spark's committer marks it complete)
-    <root>/_manifests/<sequence>.json         {"sequence": n, "tables": {name: folder}}
+    <root>/_manifests/<sequence>.json         {"sequence": n, "tables": {name: folder or [folders]},
+                                               "marks": {...}}
+
+A table may also be append-only: a list of part folders, each written once,
+so appending costs only the new rows. ``marks`` carry small progress values
+(e.g. the last applied stream epoch) that must change together with the data.
 
 One writer per store is assumed: the manifest sequence is not a lock.
 """
@@ -74,9 +79,12 @@ class TableStore:
             return {"sequence": 0, "tables": {}}
         return json.loads(self._read_text(f"{self.root}/{_MANIFESTS}/{sequences[-1]:012d}.json"))
 
-    def tables(self) -> dict[str, str]:
+    def tables(self) -> dict[str, str | list[str]]:
         return dict(self.manifest()["tables"])
 
+    def marks(self) -> dict:
+        return dict(self.manifest().get("marks", {}))
+
     def has(self, name: str) -> bool:
         return name in self.tables()
 
@@ -89,7 +97,14 @@ class TableStore:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(tables[name])
+        folders = tables[name]
+        if isinstance(folders, list):
+            if not folders:
+                if schema is None:
+                    raise ValueError(f"append-only table {name!r} is empty; pass its schema")
+                return self.spark.createDataFrame([], schema)
+            return reader.parquet(*folders)
+        return reader.parquet(folders)
 
     def write_version(self, name: str, df: DataFrame) -> str:
         """Write ``df`` as a new, unpublished version folder of ``name`` and return it."""
@@ -98,15 +113,23 @@ class TableStore:
         df.write.mode("errorifexists").parquet(folder)
         return folder
 
-    def publish(self, tables: dict[str, DataFrame | str]) -> dict[str, str]:
+    def append_part(self, name: str, df: DataFrame) -> list[str]:
+        """Write ``df`` as a new part of an append-only table; return the parts to publish."""
+        current = self.tables().get(name, [])
+        if isinstance(current, str):
+            current = [current]
+        return [*current, self.write_version(name, df)]
+
+    def publish(self, tables: dict[str, DataFrame | str | list[str]], marks: dict | None = None) -> dict:
         """Write every DataFrame as a new version, then make all of them current at once.
 
-        Values that are strings name version folders written earlier with
-        :meth:`write_version`. Tables not named keep their current version.
+        Values that are strings (or lists of strings) name folders written
+        earlier with :meth:`write_version` or :meth:`append_part`. Tables not
+        named keep their current version; ``marks`` update progress values.
         """
         current = self.manifest()
         folders = {
-            name: value if isinstance(value, str) else self.write_version(name, value)
+            name: value if isinstance(value, (str, list)) else self.write_version(name, value)
             for name, value in tables.items()
         }
         sequence = current["sequence"] + 1
@@ -114,10 +137,12 @@ class TableStore:
             "sequence": sequence,
             "published_at": datetime.now(timezone.utc).isoformat(),
             "tables": {**current["tables"], **folders},
+            "marks": {**current.get("marks", {}), **(marks or {})},
         }
         final = f"{self.root}/{_MANIFESTS}/{sequence:012d}.json"
         staging = f"{self.root}/{_MANIFESTS}/.{sequence:012d}-{uuid.uuid4().hex[:8]}.tmp"
         self._write_text(staging, json.dumps(manifest, sort_keys=True))
         if self._fs.exists(self._path(final)) or not self._fs.rename(self._path(staging), self._path(final)):
+            self._fs.delete(self._path(staging), False)
             raise RuntimeError(f"another writer published sequence {sequence} in {self.root}")
         return manifest["tables"]
