@@ -18,7 +18,16 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from atelier.operators.ranking import TIES_ALL
-from atelier.plans import analytics, approximate, consolidation, quality, report, warehouse
+from atelier.plans import (
+    analytics,
+    approximate,
+    consolidation,
+    identity,
+    model,
+    quality,
+    report,
+    warehouse,
+)
 from atelier.schemas import SOURCE_TABLES, WAREHOUSE_TABLES
 from atelier.session import run_dir
 from atelier.sources.store import TableStore
@@ -337,3 +346,17 @@ def approx_top_craftsmen(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_completion_quantiles_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
     return approximate.approx_completion_quantiles_by_type(read_warehouse(spark, base_dir))
+
+
+def link_customer_identities(spark: SparkSession, base_dir: str) -> DataFrame:
+    return identity.link_customer_identities({
+        "source1": read_table(spark, base_dir, "craft_market_wide"),
+        "source2": read_table(spark, base_dir, "craft_market_orders_customers"),
+        "source3": read_table(spark, base_dir, "craft_market_customers"),
+        "external": read_table(spark, base_dir, "external_customers"),
+        "warehouse": read_table(spark, base_dir, "d_customer"),
+    })
+
+
+def completion_days_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    return model.completion_days_model(read_warehouse(spark, base_dir))
