@@ -176,13 +176,9 @@ def merge_product_dim(spark: SparkSession, base_dir: str, load_ts: datetime = NI
 
 
 def _resolved(spark: SparkSession, base_dir: str, load_ts: datetime) -> DataFrame:
-    staged = _staged(spark, base_dir)
-    wh = read_warehouse(spark, base_dir)
-    dims = {
-        party: warehouse.merge_dimension(getattr(wh, spec.table), staged, spec, load_ts).dimension
-        for party, spec in warehouse.DIMENSIONS.items()
-    }
-    return warehouse.resolve_fact_keys(staged, dims["customer"], dims["product"], dims["craftsman"])
+    store = new_store(spark, "resolve_fact_keys")
+    folders = write_resolved_orders(store, read_warehouse(spark, base_dir), _staged(spark, base_dir), load_ts)
+    return spark.read.parquet(folders["resolved_orders"])
 
 
 def resolve_fact_keys(spark: SparkSession, base_dir: str, load_ts: datetime = NIGHTLY_LOAD_TS) -> DataFrame:
@@ -191,11 +187,10 @@ def resolve_fact_keys(spark: SparkSession, base_dir: str, load_ts: datetime = NI
 
 def merge_order_fact(spark: SparkSession, base_dir: str, load_ts: datetime = NIGHTLY_LOAD_TS) -> DataFrame:
     """The new order fact, with conflicting order ids quarantined, published as a new version."""
-    merged = warehouse.merge_order_fact(
-        read_table(spark, base_dir, "f_order"), _resolved(spark, base_dir, load_ts), load_ts
-    )
-    tables = {"f_order": merged.fact, "f_order_quarantine": merged.quarantine}
-    return _publish_one(spark, "merge_order_fact", tables, "f_order")
+    store = new_store(spark, "merge_order_fact")
+    folders = write_warehouse_load(store, read_warehouse(spark, base_dir), _staged(spark, base_dir), load_ts)
+    store.publish({name: folders[name] for name in ("f_order", "f_order_quarantine")})
+    return store.read("f_order")
 
 
 def classify_staged_orders(spark: SparkSession, base_dir: str, load_ts: datetime = NIGHTLY_LOAD_TS) -> DataFrame:
@@ -212,33 +207,60 @@ def update_customer_attributes(
     )
 
 
-def publish_warehouse(store: TableStore, load: warehouse.WarehouseLoad, extra: dict | None = None) -> None:
-    """Publish the four warehouse tables and their quarantines together, or none of them."""
-    store.publish({**load.warehouse.tables(), **load.quarantine, **(extra or {})})
+def write_resolved_orders(
+    store: TableStore, wh: Warehouse, staged: DataFrame, load_ts: datetime
+) -> dict[str, str]:
+    """Write the staged orders, the three merged dimensions and the resolved fact rows."""
+    spark = store.spark
+    folders = {"staged_orders": store.write_version("staged_orders", staged)}
+    staged = spark.read.parquet(folders["staged_orders"])
+    dims = {}
+    for party, spec in warehouse.DIMENSIONS.items():
+        merged = warehouse.merge_dimension(getattr(wh, spec.table), staged, spec, load_ts)
+        folders[spec.table] = store.write_version(spec.table, merged.dimension)
+        folders[f"{spec.table}_quarantine"] = store.write_version(f"{spec.table}_quarantine", merged.quarantine)
+        dims[party] = spark.read.parquet(folders[spec.table])
+    resolved = warehouse.resolve_fact_keys(staged, dims["customer"], dims["product"], dims["craftsman"])
+    folders["resolved_orders"] = store.write_version("resolved_orders", resolved)
+    return folders
+
+
+def write_warehouse_load(
+    store: TableStore, wh: Warehouse, staged: DataFrame, load_ts: datetime
+) -> dict[str, str]:
+    """Write a full warehouse load as unpublished versions and return their folders.
+
+    Every intermediate that more than one later step reads (the staged
+    orders, each merged dimension, the resolved fact rows) is written once and
+    read back, so nothing upstream is computed twice and the lineage of the
+    next step starts at files. Publishing the returned folders together makes
+    the new warehouse current in one step.
+    """
+    folders = write_resolved_orders(store, wh, staged, load_ts)
+    resolved = store.spark.read.parquet(folders["resolved_orders"])
+    fact = warehouse.merge_order_fact(wh.f_order, resolved, load_ts)
+    folders["f_order"] = store.write_version("f_order", fact.fact)
+    folders["f_order_quarantine"] = store.write_version("f_order_quarantine", fact.quarantine)
+    return folders
 
 
 def load_warehouse(spark: SparkSession, base_dir: str, load_ts: datetime = NIGHTLY_LOAD_TS) -> DataFrame:
     """Consolidate, merge the dimensions and the fact; publish the new warehouse as one version."""
     store = new_store(spark, "load_warehouse")
-    staged = _staged(spark, base_dir)
-    load = warehouse.load_warehouse(read_warehouse(spark, base_dir), staged, load_ts)
-    publish_warehouse(store, load)
+    store.publish(write_warehouse_load(store, read_warehouse(spark, base_dir), _staged(spark, base_dir), load_ts))
     return store.read("f_order")
 
 
 def nightly_load(spark: SparkSession, base_dir: str, load_ts: datetime = NIGHTLY_LOAD_TS) -> DataFrame:
     """End to end: staged table, new warehouse version, then the rebuilt customer report.
 
-    Each step reads what the previous one published, so a failure leaves the
-    previously published warehouse and report readable.
+    The warehouse is published (all four tables at once) before the report is
+    built from it, so a failure leaves the previously published warehouse and
+    report readable.
     """
     store = new_store(spark, "nightly_load")
-    store.publish({"staged_orders": _staged(spark, base_dir)})
-    staged = store.read("staged_orders")
-    load = warehouse.load_warehouse(read_warehouse(spark, base_dir), staged, load_ts)
-    publish_warehouse(store, load)
-    published = warehouse_from_store(store)
-    store.publish({"customer_report": report.customer_report(published)})
+    store.publish(write_warehouse_load(store, read_warehouse(spark, base_dir), _staged(spark, base_dir), load_ts))
+    store.publish({"customer_report": report.customer_report(warehouse_from_store(store))})
     return store.read("customer_report")
 
 
