@@ -19,6 +19,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from atelier.session import checkpointed
+
 from atelier.functions.text import normalise_email, normalise_name
 
 MAX_ROUNDS = 50
@@ -54,16 +56,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
 
     ``nodes`` has one column ``rec``; ``edges`` has ``rec`` and ``key``.
     """
-    labels = nodes.select("rec", F.col("rec").alias("label")).checkpoint(eager=True)
+    labels = checkpointed(nodes.select("rec", F.col("rec").alias("label")))
     for _ in range(max_rounds):
         key_labels = edges.join(labels, "rec").groupBy("key").agg(F.min("label").alias("key_label"))
         offered = edges.join(key_labels, "key").groupBy("rec").agg(F.min("key_label").alias("offered"))
-        updated = labels.join(offered, "rec", "left").select(
+        updated = checkpointed(labels.join(offered, "rec", "left").select(
             "rec",
             F.when(F.col("offered").isNotNull() & (F.col("offered") < F.col("label")), F.col("offered"))
             .otherwise(F.col("label")).alias("label"),
             (F.col("offered").isNotNull() & (F.col("offered") < F.col("label"))).alias("_changed"),
-        ).checkpoint(eager=True)
+        ))
         changed = updated.where("_changed").limit(1).count() > 0
         labels = updated.drop("_changed")
         if not changed:

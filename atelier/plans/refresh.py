@@ -20,6 +20,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from atelier.session import checkpointed
+
 from atelier.functions.measures import latest_of, timestamp_literal
 from atelier.plans.report import craftsman_report, customer_report
 from atelier.schemas import (
@@ -168,7 +170,7 @@ def incremental_refresh(
     replacement.
     """
     watermark = watermark_value(load_log)
-    delta = warehouse_delta(wh, mart, watermark).checkpoint(eager=True)
+    delta = checkpointed(warehouse_delta(wh, mart, watermark))
     update_keys = delta_update_keys(delta)
     insert_keys = delta_insert_keys(delta)
     changed = update_keys.unionByName(insert_keys)
@@ -204,7 +206,7 @@ def incremental_craftsman_refresh(
 ) -> Refresh:
     """Refresh the craftsman report: recompute craftsmen whose orders or rows changed."""
     watermark = watermark_value(load_log)
-    delta = warehouse_delta(wh, mart, watermark, key="craftsman_id").checkpoint(eager=True)
+    delta = checkpointed(warehouse_delta(wh, mart, watermark, key="craftsman_id"))
     changed = delta.where(F.col("craftsman_id").isNotNull()).select("craftsman_id").distinct()
     rows = craftsman_report(wh, keys=changed)
     new_mart = apply_updates(mart, rows, changed, key="craftsman_id")

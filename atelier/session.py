@@ -72,3 +72,13 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """``df.checkpoint()`` into the shared folder, resolving that folder first.
+
+    A reliable checkpoint survives the loss of the executors that computed
+    it, unlike a local one, and cuts the lineage of iterative plans.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
