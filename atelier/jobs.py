@@ -25,6 +25,7 @@ from atelier.plans import (
     identity,
     model,
     quality,
+    refresh,
     report,
     warehouse,
 )
@@ -60,8 +61,9 @@ def _staged(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def customer_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly customer report with favourite category and craftsman, published as a new version."""
-    mart = report.customer_report(read_warehouse(spark, base_dir))
-    return _publish_one(spark, "customer_report", {"customer_report": mart}, "customer_report")
+    store = new_store(spark, "customer_report")
+    refresh.publish_report(store, refresh.CUSTOMER_MART, report.customer_report(read_warehouse(spark, base_dir)))
+    return store.read(refresh.CUSTOMER_MART)
 
 
 def customer_monthly_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -90,8 +92,9 @@ def customer_report_expanded(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def craftsman_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly craftsman report, published as a new version."""
-    mart = report.craftsman_report(read_warehouse(spark, base_dir))
-    return _publish_one(spark, "craftsman_report", {"craftsman_report": mart}, "craftsman_report")
+    store = new_store(spark, "craftsman_report")
+    refresh.publish_report(store, refresh.CRAFTSMAN_MART, report.craftsman_report(read_warehouse(spark, base_dir)))
+    return store.read(refresh.CRAFTSMAN_MART)
 
 
 # -- source consolidation ----------------------------------------------------
@@ -260,8 +263,8 @@ def nightly_load(spark: SparkSession, base_dir: str, load_ts: datetime = NIGHTLY
     """
     store = new_store(spark, "nightly_load")
     store.publish(write_warehouse_load(store, read_warehouse(spark, base_dir), _staged(spark, base_dir), load_ts))
-    store.publish({"customer_report": report.customer_report(warehouse_from_store(store))})
-    return store.read("customer_report")
+    refresh.publish_report(store, refresh.CUSTOMER_MART, report.customer_report(warehouse_from_store(store)))
+    return store.read(refresh.CUSTOMER_MART)
 
 
 def warehouse_from_store(store: TableStore) -> Warehouse:

@@ -153,6 +153,8 @@ class Refresh:
     delta: DataFrame
     update_keys: DataFrame
     insert_keys: DataFrame
+    changed: DataFrame
+    rows: DataFrame
 
 
 def incremental_refresh(
@@ -180,7 +182,7 @@ def incremental_refresh(
     rows = recompute_rows(wh, changed)
     new_mart = apply_updates(mart, rows, changed)
     new_log = advance_watermark(load_log, delta, on_empty)
-    return Refresh(new_mart, new_log, delta, update_keys, insert_keys)
+    return Refresh(new_mart, new_log, delta, update_keys, insert_keys, changed, rows)
 
 
 def mart_customer_delta(
@@ -214,6 +216,7 @@ def incremental_craftsman_refresh(
     return Refresh(
         new_mart, new_log, delta,
         delta_update_keys(delta, "craftsman_id"), delta_insert_keys(delta, "craftsman_id"),
+        changed, rows,
     )
 
 
@@ -222,6 +225,18 @@ def incremental_craftsman_refresh(
 CUSTOMER_MART = "customer_report"
 CRAFTSMAN_MART = "craftsman_report"
 LOAD_LOG = "load_dates_external_source"
+MART_KEYS = {CUSTOMER_MART: "customer_id", CRAFTSMAN_MART: "craftsman_id"}
+# Hash buckets of a published report; a refresh rewrites only the buckets of changed keys.
+REPORT_BUCKETS = 64
+
+
+def publish_report(store, mart_name: str, mart: DataFrame, buckets: int = REPORT_BUCKETS,
+                   load_log: DataFrame | None = None) -> None:
+    """Publish a whole report as a bucketed table (with its load log, if given)."""
+    tables = {mart_name: store.write_bucketed(mart_name, mart, MART_KEYS[mart_name], buckets)}
+    if load_log is not None:
+        tables[LOAD_LOG] = load_log
+    store.publish(tables)
 
 
 def _published_or_empty(store, name: str, schema) -> DataFrame:
@@ -245,10 +260,13 @@ def prepare_refresh(store, wh: Warehouse, mart_name: str = CUSTOMER_MART,
         result = incremental_craftsman_refresh(wh, mart, log)
     if result.delta.isEmpty():
         return None
-    return {
-        mart_name: store.write_version(mart_name, result.mart),
-        LOAD_LOG: store.write_version(LOAD_LOG, result.load_log),
-    }
+    if isinstance(store.tables().get(mart_name), dict):
+        changed = checkpointed(result.changed)
+        rows = result.rows.join(changed, MART_KEYS[mart_name], "left_semi")
+        new_mart = store.replace_keys(mart_name, rows, changed, schema)
+    else:
+        new_mart = store.write_version(mart_name, result.mart)
+    return {mart_name: new_mart, LOAD_LOG: store.write_version(LOAD_LOG, result.load_log)}
 
 
 def refresh_published_report(store, wh: Warehouse, mart_name: str = CUSTOMER_MART,

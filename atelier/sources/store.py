@@ -15,7 +15,9 @@ Layout under the store root::
                                                "marks": {...}}
 
 A table may also be append-only: a list of part folders, each written once,
-so appending costs only the new rows. ``marks`` carry small progress values
+so appending costs only the new rows. Or it may be bucketed: rows are
+hash-partitioned on a key into a fixed number of buckets, each bucket is its
+own folder, and replacing the rows of some keys rewrites only their buckets. ``marks`` carry small progress values
 (e.g. the last applied stream epoch) that must change together with the data.
 
 One writer per store is assumed: the manifest sequence is not a lock.
@@ -27,10 +29,18 @@ import json
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _MANIFESTS = "_manifests"
+_BUCKET = "_bucket"
+
+
+def bucket_of(key: str | Column, buckets: int) -> Column:
+    """The bucket of a key: a stable hash, so every writer and reader agrees."""
+    column = F.col(key) if isinstance(key, str) else key
+    return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")
 
 
 class TableStore:
@@ -98,6 +108,13 @@ class TableStore:
         if schema is not None:
             reader = reader.schema(schema)
         folders = tables[name]
+        if isinstance(folders, dict):
+            folders = list(folders["folders"].values())
+            if not folders:
+                if schema is None:
+                    raise ValueError(f"bucketed table {name!r} is empty; pass its schema")
+                return self.spark.createDataFrame([], schema)
+            return reader.parquet(*folders)
         if isinstance(folders, list):
             if not folders:
                 if schema is None:
@@ -120,7 +137,48 @@ class TableStore:
             current = [current]
         return [*current, self.write_version(name, df)]
 
-    def publish(self, tables: dict[str, DataFrame | str | list[str]], marks: dict | None = None) -> dict:
+    def _write_buckets(self, name: str, df: DataFrame, key: str, buckets: int) -> dict[str, str]:
+        """Write ``df`` partitioned by bucket into a new version; return {bucket: folder}."""
+        stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
+        folder = f"{self.root}/{name}/v-{stamp}-{uuid.uuid4().hex[:8]}"
+        df.withColumn(_BUCKET, bucket_of(key, buckets)).repartition(_BUCKET).write.partitionBy(
+            _BUCKET
+        ).mode("errorifexists").parquet(folder)
+        written = {}
+        for status in self._fs.listStatus(self._path(folder)):
+            part = status.getPath().getName()
+            if status.isDirectory() and part.startswith(f"{_BUCKET}="):
+                written[part.split("=", 1)[1]] = f"{folder}/{part}"
+        return written
+
+    def write_bucketed(self, name: str, df: DataFrame, key: str, buckets: int) -> dict:
+        """Write a whole bucketed table as a new, unpublished version."""
+        return {"key": key, "buckets": buckets, "folders": self._write_buckets(name, df, key, buckets)}
+
+    def replace_keys(self, name: str, rows: DataFrame, keys: DataFrame, schema: StructType) -> dict:
+        """Replace every row of ``keys`` with ``rows``, rewriting only the buckets they fall in.
+
+        ``rows`` must hold only keys from ``keys``. Returns the table's new
+        entry, to be published. The touched buckets are collected to the
+        driver: at most one small integer per bucket.
+        """
+        entry = self.tables()[name]
+        key, buckets, folders = entry["key"], entry["buckets"], dict(entry["folders"])
+        touched = sorted(
+            str(r[0]) for r in keys.select(bucket_of(key, buckets)).distinct().collect()
+        )
+        old = [folders[b] for b in touched if b in folders]
+        kept = (
+            self.spark.read.schema(schema).parquet(*old).join(keys.select(key), key, "left_anti")
+            if old else self.spark.createDataFrame([], schema)
+        )
+        written = self._write_buckets(name, kept.unionByName(rows.select(*schema.fieldNames())), key, buckets)
+        for b in touched:
+            folders.pop(b, None)
+        folders.update(written)
+        return {"key": key, "buckets": buckets, "folders": folders}
+
+    def publish(self, tables: dict[str, DataFrame | str | list[str] | dict], marks: dict | None = None) -> dict:
         """Write every DataFrame as a new version, then make all of them current at once.
 
         Values that are strings (or lists of strings) name folders written
@@ -129,7 +187,7 @@ class TableStore:
         """
         current = self.manifest()
         folders = {
-            name: value if isinstance(value, (str, list)) else self.write_version(name, value)
+            name: value if isinstance(value, (str, list, dict)) else self.write_version(name, value)
             for name, value in tables.items()
         }
         sequence = current["sequence"] + 1

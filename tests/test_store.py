@@ -41,3 +41,20 @@ def test_missing_table(spark):
     store = TableStore(spark, run_dir(spark, "test-store"))
     with pytest.raises(KeyError):
         store.read("nothing")
+
+
+def test_bucketed_replacement_rewrites_only_touched_buckets(spark):
+    from pyspark.sql import functions as F
+
+    store = TableStore(spark, run_dir(spark, "test-store"))
+    rows = spark.range(200).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
+    store.publish({"t": store.write_bucketed("t", rows, "k", 8)})
+    before = dict(store.tables()["t"]["folders"])
+    keys = spark.createDataFrame([(3,), (500,)], "k bigint")
+    new_rows = spark.createDataFrame([(3, -1), (500, -5)], "k bigint, v bigint")
+    store.publish({"t": store.replace_keys("t", new_rows, keys, rows.schema)})
+    after = store.tables()["t"]["folders"]
+    changed = {b for b in after if after[b] != before.get(b)}
+    assert 1 <= len(changed) <= 2 and set(before) <= set(after)
+    got = {r["k"]: r["v"] for r in store.read("t").collect()}
+    assert len(got) == 201 and got[3] == -1 and got[500] == -5 and got[4] == 40
