@@ -227,7 +227,8 @@ CRAFTSMAN_MART = "craftsman_report"
 LOAD_LOG = "load_dates_external_source"
 MART_KEYS = {CUSTOMER_MART: "customer_id", CRAFTSMAN_MART: "craftsman_id"}
 # Hash buckets of a published report; a refresh rewrites only the buckets of changed keys.
-REPORT_BUCKETS = 64
+# Size them so one bucket holds roughly 128 MB to 1 GB of report rows.
+REPORT_BUCKETS = 16
 
 
 def publish_report(store, mart_name: str, mart: DataFrame, buckets: int = REPORT_BUCKETS,
