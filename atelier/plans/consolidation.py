@@ -214,8 +214,15 @@ def _differs(column: str) -> Column:
 
 
 def source_key_conflicts(staged: DataFrame) -> DataFrame:
-    """Order ids that the staged table holds in more than one differing version."""
-    versions = staged.groupBy("order_id").agg(
+    """Order ids that the staged table holds in more than one differing version.
+
+    A cheap hash aggregate first finds the ids with several rows; only their
+    rows go through the per-column comparison, whose string minimum and
+    maximum need a sort-based aggregate.
+    """
+    repeated = staged.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    candidates = staged.join(repeated.select("order_id"), "order_id", "left_semi")
+    versions = candidates.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n_versions"),
         F.array_compact(F.array(*[
             F.when(_differs(c), F.lit(c)) for c in STAGED_COLUMNS if c != "order_id"
@@ -243,8 +250,12 @@ def validation_failures(staged: DataFrame) -> DataFrame:
 
 
 def validate_staged_orders(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(quarantined rows with their failed rules, rows that pass unchanged)."""
-    checked = validation_failures(staged.distinct())
-    quarantine = checked.where(F.size("failed") > 0)
+    """(each distinct failing row with its failed rules, the passing rows unchanged).
+
+    Rules are evaluated row by row in one pass; only the failing rows, a small
+    share, are deduplicated.
+    """
+    checked = validation_failures(staged)
+    quarantine = checked.where(F.size("failed") > 0).distinct()
     passed = checked.where(F.size("failed") == 0).drop("failed")
     return quarantine, passed

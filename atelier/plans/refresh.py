@@ -39,10 +39,6 @@ ON_EMPTY_KEEP = "keep"
 ON_EMPTY_NOW = "now"
 
 
-def empty_load_log(spark) -> DataFrame:
-    return spark.createDataFrame([], LOAD_LOG_SCHEMA)
-
-
 def read_watermark(load_log: DataFrame) -> DataFrame:
     """One row: the latest recorded load time, or the floor for an empty log."""
     return load_log.agg(
