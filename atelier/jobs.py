@@ -13,6 +13,7 @@ defaults of the nightly schedule; a scheduler passes its own.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -213,16 +214,26 @@ def update_customer_attributes(
 def write_resolved_orders(
     store: TableStore, wh: Warehouse, staged: DataFrame, load_ts: datetime
 ) -> dict[str, str]:
-    """Write the staged orders, the three merged dimensions and the resolved fact rows."""
+    """Write the staged orders, the three merged dimensions and the resolved fact rows.
+
+    The three dimension merges are independent, so they are submitted as
+    concurrent Spark jobs; the scheduler interleaves their stages.
+    """
     spark = store.spark
     folders = {"staged_orders": store.write_version("staged_orders", staged)}
     staged = spark.read.parquet(folders["staged_orders"])
-    dims = {}
-    for party, spec in warehouse.DIMENSIONS.items():
+
+    def merge(spec: warehouse.DimensionSpec) -> dict[str, str]:
         merged = warehouse.merge_dimension(getattr(wh, spec.table), staged, spec, load_ts)
-        folders[spec.table] = store.write_version(spec.table, merged.dimension)
-        folders[f"{spec.table}_quarantine"] = store.write_version(f"{spec.table}_quarantine", merged.quarantine)
-        dims[party] = spark.read.parquet(folders[spec.table])
+        return {
+            spec.table: store.write_version(spec.table, merged.dimension),
+            f"{spec.table}_quarantine": store.write_version(f"{spec.table}_quarantine", merged.quarantine),
+        }
+
+    with ThreadPoolExecutor(max_workers=len(warehouse.DIMENSIONS)) as pool:
+        for written in pool.map(merge, warehouse.DIMENSIONS.values()):
+            folders.update(written)
+    dims = {party: spark.read.parquet(folders[spec.table]) for party, spec in warehouse.DIMENSIONS.items()}
     resolved = warehouse.resolve_fact_keys(staged, dims["customer"], dims["product"], dims["craftsman"])
     folders["resolved_orders"] = store.write_version("resolved_orders", resolved)
     return folders
