@@ -1,0 +1,28 @@
+"""Size checks that decide between a broadcast plan and a shuffle plan."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` after column pruning and filters."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size if isinstance(size, int) else int(size.toString())
+
+
+def broadcast_threshold(df: DataFrame) -> int:
+    """The session's broadcast limit in bytes (``spark.sql.autoBroadcastJoinThreshold``)."""
+    value = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+    text = str(value).strip().lower()
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+    for suffix in sorted(units, key=len, reverse=True):
+        if text.endswith(suffix) and text[: -len(suffix)].strip().lstrip("-").isdigit():
+            return int(text[: -len(suffix)]) * units[suffix]
+    return int(text)
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """True when ``df`` is estimated below the broadcast limit (and broadcasting is enabled)."""
+    limit = broadcast_threshold(df)
+    return limit > 0 and estimated_bytes(df) <= limit

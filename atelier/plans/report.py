@@ -2,13 +2,18 @@
 
 Plan shape of the monthly customer report (``customer_report``):
 
-* the fact is pruned to the columns used, restricted to known customers with a
-  semi join on the key alone, and joined to the product's type and price;
-* measures are aggregated per (customer, month) with map-side partial
-  aggregation, and the customer's descriptive columns are joined only after
-  that, to the much smaller grouped result;
-* the all-time favourites are counted per (customer, value) and reduced to the
-  top value per customer with a mergeable ``min`` aggregate.
+* the fact is pruned to the columns used and joined to the product's type
+  and price: broadcast when the product columns are measured small, and
+  otherwise after a first aggregation to one row per (customer, month,
+  product, status, completion days), so a customer or product holding a large
+  share of all orders collapses to few rows before the shuffle;
+* the measures are aggregated per (customer, month) with the order counts as
+  weights (the exact median takes them as frequencies), combining partially
+  on the map side;
+* the customer's columns are joined last, to the small grouped result, which
+  also drops unknown customers; the all-time favourites are counted per
+  (customer, value) from the same weighted rows and reduced to the top value
+  per customer with a mergeable ``min`` aggregate.
 
 Every join is a plain equi-join, so adaptive execution chooses broadcast or
 sort-merge from measured sizes and splits a skewed customer or product
@@ -29,8 +34,10 @@ from atelier.functions.measures import (
     month_start,
     report_measures,
     single_order_measures,
+    weighted_report_measures,
 )
 from atelier.operators.ranking import TIES_FIRST, rank_by_count, top_per_group
+from atelier.operators.sizing import fits_broadcast
 from atelier.schemas import (
     CRAFTSMAN_COLUMNS,
     CRAFTSMAN_REPORT_COLUMNS,
@@ -72,6 +79,50 @@ def report_orders(wh: Warehouse, keys: DataFrame | None = None) -> DataFrame:
     )
 
 
+def order_groups(wh: Warehouse, party: str = "customer_id", keys: DataFrame | None = None) -> DataFrame:
+    """Fact orders with product details, one row per order or per group of ``n`` orders.
+
+    When the product columns are measured below the broadcast limit they are
+    broadcast and every order stays one row; the aggregates that follow then
+    combine a hot customer's orders map-side. Beyond that limit
+    the orders are first aggregated per (party, month, product, status,
+    days), so the shuffle that the product join needs moves those few rows
+    instead of every order of a hot customer or product. Orders with an
+    unknown product are dropped; the party is not checked here.
+    """
+    fact = restrict_to_keys(wh.f_order.select(*_FACT_USED), keys, party).select(
+        party,
+        month_start("order_created_date").alias("month"),
+        "product_id",
+        "order_status",
+        completion_days().alias("days"),
+    )
+    products = wh.d_product.select("product_id", "product_type", "product_price")
+    if fits_broadcast(products):
+        return fact.join(F.broadcast(products), "product_id")
+    grouped = fact.groupBy(party, "month", "product_id", "order_status", "days").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return grouped.join(products, "product_id")
+
+
+def _measures(groups: DataFrame, fee_rate: Decimal) -> list:
+    """Plain measures over one row per order, weighted ones over pre-aggregated rows."""
+    if "n" in groups.columns:
+        return weighted_report_measures(rate=fee_rate)
+    return report_measures(rate=fee_rate)
+
+
+def weighted_category_counts(groups: DataFrame, key: str = "customer_id") -> DataFrame:
+    """Orders per (key, product_type); a NULL type counts zero."""
+    if "n" not in groups.columns:
+        return groups.groupBy(key, "product_type").agg(F.count("product_type").alias("q_products"))
+    return groups.groupBy(key, "product_type").agg(
+        F.coalesce(F.sum(F.when(F.col("product_type").isNotNull(), F.col("n"))), F.lit(0))
+        .cast("bigint").alias("q_products")
+    )
+
+
 def _customer_attributes(wh: Warehouse) -> DataFrame:
     return wh.d_customer.select(*CUSTOMER_COLUMNS, F.col("load_dttm").alias("customers_load_dttm"))
 
@@ -80,10 +131,10 @@ def customer_monthly_metrics(
     wh: Warehouse, keys: DataFrame | None = None, fee_rate: Decimal = FEE_RATE
 ) -> DataFrame:
     """Spend, fee, status counts and median completion days per customer and creation month."""
+    groups = order_groups(wh, "customer_id", keys)
     monthly = (
-        report_orders(wh, keys)
-        .groupBy("customer_id", "month")
-        .agg(*report_measures(rate=fee_rate))
+        groups.groupBy("customer_id", "month")
+        .agg(*_measures(groups, fee_rate))
         .withColumn("report_period", format_month("month"))
     )
     return monthly.join(_customer_attributes(wh), "customer_id").select(*MONTHLY_COLUMNS)
@@ -102,32 +153,30 @@ def order_metrics(
     return per_order.join(_customer_attributes(wh), "customer_id").select(*ORDER_METRIC_COLUMNS)
 
 
-def category_counts(orders: DataFrame, key: str = "customer_id") -> DataFrame:
-    """Orders per (key, product_type); a NULL type is one group with count 0."""
-    return orders.groupBy(key, "product_type").agg(
-        F.count("product_type").alias("q_products")
-    )
+def _known(df: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """Rows whose key has a dimension row; applied to grouped rows, not to raw orders."""
+    return df.join(dim.select(key), key, "left_semi")
+
 
+def craftsman_counts(wh: Warehouse, keys: DataFrame | None = None) -> DataFrame:
+    """Orders per (customer, craftsman) for known customers and craftsmen; the product is not checked.
 
-def customer_craftsman_orders(wh: Warehouse, keys: DataFrame | None = None) -> DataFrame:
-    """Fact rows with a known customer and a known craftsman; the product is not checked."""
+    Counting comes first, so the existence checks run on one row per pair.
+    """
     fact = restrict_to_keys(wh.f_order.select("customer_id", "craftsman_id"), keys)
-    return (
-        fact.join(wh.d_customer.select("customer_id"), "customer_id", "left_semi")
-        .join(wh.d_craftsman.select("craftsman_id"), "craftsman_id", "left_semi")
-    )
+    counts = fact.groupBy("customer_id", "craftsman_id").agg(F.count(F.lit(1)).alias("q_craftsman"))
+    return _known(_known(counts, wh.d_customer, "customer_id"), wh.d_craftsman, "craftsman_id")
 
 
-def craftsman_counts(wh: Warehouse, keys: DataFrame | None = None) -> DataFrame:
-    return customer_craftsman_orders(wh, keys).groupBy("customer_id", "craftsman_id").agg(
-        F.count(F.lit(1)).alias("q_craftsman")
-    )
+def customer_category_counts(wh: Warehouse, keys: DataFrame | None = None) -> DataFrame:
+    """Report orders per (known customer, product_type)."""
+    return _known(weighted_category_counts(order_groups(wh, "customer_id", keys)), wh.d_customer, "customer_id")
 
 
 def rank_customer_categories(wh: Warehouse, keys: DataFrame | None = None) -> DataFrame:
     """Every product category of each customer ranked by all-time order count."""
     ranked = rank_by_count(
-        category_counts(report_orders(wh, keys)), "customer_id", "q_products", "top_product"
+        customer_category_counts(wh, keys), "customer_id", "q_products", "top_product"
     )
     return ranked.select("customer_id", "top_product", "product_type", "q_products")
 
@@ -143,7 +192,8 @@ def customer_favourites(
 ) -> tuple[DataFrame, DataFrame]:
     """(customer_id, top_product_category) and (customer_id, top_craftsman_id)."""
     category = top_per_group(
-        category_counts(report_orders(wh, keys)), "customer_id", "product_type", "q_products", ties
+        weighted_category_counts(order_groups(wh, "customer_id", keys)),
+        "customer_id", "product_type", "q_products", ties,
     ).withColumnRenamed("product_type", "top_product_category")
     craftsman = top_per_group(
         craftsman_counts(wh, keys), "customer_id", "craftsman_id", "q_craftsman", ties
@@ -193,29 +243,22 @@ def customer_report_expanded(
     return order_metrics(wh, keys, fee_rate).join(pairs, "customer_id").select(*EXPANDED_COLUMNS)
 
 
-def craftsman_orders(wh: Warehouse, keys: DataFrame | None = None) -> DataFrame:
-    """Orders with a known craftsman and a known product; the customer is not checked."""
-    fact = restrict_to_keys(wh.f_order.select(*_FACT_USED), keys, "craftsman_id")
-    return (
-        fact.join(wh.d_craftsman.select("craftsman_id"), "craftsman_id", "left_semi")
-        .join(wh.d_product.select("product_id", "product_type", "product_price"), "product_id")
-        .withColumn("days", completion_days())
-        .withColumn("month", month_start("order_created_date"))
-    )
-
-
 def craftsman_report(
     wh: Warehouse, keys: DataFrame | None = None, fee_rate: Decimal = FEE_RATE
 ) -> DataFrame:
-    """Monthly sales, fee, status counts and median days per craftsman, with its top category."""
-    orders = craftsman_orders(wh, keys)
+    """Monthly sales, fee, status counts and median days per craftsman, with its top category.
+
+    Orders need a known craftsman and product; the customer is not checked.
+    The plan has the same pre-aggregated shape as the customer report.
+    """
+    groups = order_groups(wh, "craftsman_id", keys)
     monthly = (
-        orders.groupBy("craftsman_id", "month")
-        .agg(*report_measures(rate=fee_rate))
+        groups.groupBy("craftsman_id", "month")
+        .agg(*_measures(groups, fee_rate))
         .withColumn("report_period", format_month("month"))
     )
     top = top_per_group(
-        category_counts(orders, "craftsman_id"), "craftsman_id", "product_type", "q_products"
+        weighted_category_counts(groups, "craftsman_id"), "craftsman_id", "product_type", "q_products"
     ).withColumnRenamed("product_type", "top_product_category")
     attributes = wh.d_craftsman.select(
         *CRAFTSMAN_COLUMNS, F.col("load_dttm").alias("craftsman_load_dttm")

@@ -42,3 +42,15 @@ def test_query_matches_statement_on_odd_rows(spark, name):
 
     odd = os.path.join(data_root(), "odd")
     assert_same_rows(getattr(jobs, name)(spark, odd), duckdb_over(odd), statement(name))
+
+
+@pytest.mark.parametrize("name", ["customer_report", "customer_report_all_ties", "craftsman_report",
+                                  "rank_customer_categories", "customer_monthly_metrics"])
+def test_shuffle_plan_matches_statement(spark, sf_small, small_db, name):
+    """With broadcasting disabled the reports take the pre-aggregating shuffle plan."""
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert_same_rows(getattr(jobs, name)(spark, sf_small), small_db, statement(name))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
