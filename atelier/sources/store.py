@@ -31,10 +31,11 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 _MANIFESTS = "_manifests"
 _BUCKET = "_bucket"
+_PART = "_part"
 
 
 def bucket_of(key: str | Column, buckets: int) -> Column:
@@ -108,6 +109,8 @@ class TableStore:
         if schema is not None:
             reader = reader.schema(schema)
         folders = tables[name]
+        if isinstance(folders, dict) and "parts" in folders:
+            return self.read_bucket_parts(folders, schema)
         if isinstance(folders, dict):
             folders = list(folders["folders"].values())
             if not folders:
@@ -178,6 +181,47 @@ class TableStore:
         folders.update(written)
         return {"key": key, "buckets": buckets, "folders": folders}
 
+    def append_bucketed_part(self, name: str, df: DataFrame, key: str, buckets: int) -> dict:
+        """Append ``df`` as a new part partitioned by bucket; return the entry to publish.
+
+        Each part is written once, folder per bucket, so a reader that needs a
+        few keys lists and reads only their buckets in every part.
+        """
+        current = self.tables().get(name) or {"key": key, "buckets": buckets, "parts": []}
+        stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
+        # parts share one base folder, so Spark discovers _part and _bucket as partition columns
+        folder = f"{self.root}/{name}/{_PART}=p{stamp}{uuid.uuid4().hex[:8]}"
+        df.withColumn(_BUCKET, bucket_of(key, buckets)).write.partitionBy(_BUCKET).mode(
+            "errorifexists"
+        ).parquet(folder)
+        return {**current, "base": f"{self.root}/{name}", "parts": [*current["parts"], folder]}
+
+    def read_bucket_parts(self, entry: dict, schema: StructType | None = None,
+                          only_buckets: list[int] | None = None) -> DataFrame:
+        """Rows of a bucketed append-only table, optionally of some buckets only.
+
+        The bucket filter prunes partition folders, so unneeded files are not read.
+        """
+        if not entry["parts"]:
+            if schema is None:
+                raise ValueError("empty bucketed table; pass its schema")
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.option("basePath", entry["base"])
+        if schema is not None:
+            reader = reader.schema(StructType([
+                *[f for f in schema.fields if f.name not in (_PART, _BUCKET)],
+                StructField(_PART, StringType(), True),
+                StructField(_BUCKET, IntegerType(), True),
+            ]))
+        df = reader.parquet(*entry["parts"])
+        if only_buckets is not None:
+            df = df.where(F.col(_BUCKET).isin(only_buckets))
+        return df.drop(_PART, _BUCKET)
+
+    def buckets_of(self, keys: DataFrame, key: str, buckets: int) -> list[int]:
+        """The distinct buckets of ``keys``: at most ``buckets`` small integers, collected."""
+        return sorted(r[0] for r in keys.select(bucket_of(key, buckets)).distinct().collect())
+
     def publish(self, tables: dict[str, DataFrame | str | list[str] | dict], marks: dict | None = None) -> dict:
         """Write every DataFrame as a new version, then make all of them current at once.
 
