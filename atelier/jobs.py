@@ -68,26 +68,32 @@ def customer_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def customer_monthly_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spend, fee, status counts and median completion days per customer and month."""
     return report.customer_monthly_metrics(read_warehouse(spark, base_dir))
 
 
 def order_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The report measures of every single report order."""
     return report.order_metrics(read_warehouse(spark, base_dir))
 
 
 def rank_customer_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each customer's product categories ranked by all-time order count (ties share a rank)."""
     return report.rank_customer_categories(read_warehouse(spark, base_dir))
 
 
 def rank_customer_craftsmen(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each customer's craftsmen ranked by all-time order count (ties share a rank)."""
     return report.rank_customer_craftsmen(read_warehouse(spark, base_dir))
 
 
 def customer_report_all_ties(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The monthly customer report with one row per tied favourite category and craftsman."""
     return report.customer_report(read_warehouse(spark, base_dir), ties=TIES_ALL)
 
 
 def customer_report_expanded(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every report order paired with every ranked category and craftsman of its customer."""
     return report.customer_report_expanded(read_warehouse(spark, base_dir))
 
 
@@ -111,10 +117,12 @@ def consolidate_sources(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def conform_wide_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Source 1 rows in the 19 staged columns."""
     return consolidation.conform_wide_source(read_table(spark, base_dir, "craft_market_wide"))
 
 
 def conform_two_table_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Source 2 orders with craftsman and product attached by both ids."""
     src = read_sources(spark, base_dir)
     return consolidation.conform_two_table_source(
         src.craft_market_masters_products, src.craft_market_orders_customers
@@ -122,6 +130,7 @@ def conform_two_table_source(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def conform_three_table_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Source 3 orders with their craftsman and customer attached."""
     src = read_sources(spark, base_dir)
     return consolidation.conform_three_table_source(
         src.craft_market_orders, src.craft_market_craftsmans, src.craft_market_customers
@@ -129,23 +138,28 @@ def conform_three_table_source(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def conform_external_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    """External orders with their customer attached."""
     src = read_sources(spark, base_dir)
     return consolidation.conform_external_source(src.craft_products_orders, src.external_customers)
 
 
 def join_loss_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Source order rows the consolidation joins drop, per source and missing lookup."""
     return consolidation.join_loss_audit(read_sources(spark, base_dir))
 
 
 def source_key_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order ids staged in several differing versions, with the differing columns."""
     return consolidation.source_key_conflicts(_staged(spark, base_dir))
 
 
 def source_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct orders per set of sources delivering them."""
     return consolidation.source_overlap(read_sources(spark, base_dir))
 
 
 def consolidation_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows read, conformed, lost and kept per source and in total."""
     return consolidation.consolidation_reconciliation(read_sources(spark, base_dir))
 
 
@@ -168,14 +182,17 @@ def _merge_dimension_job(spark: SparkSession, base_dir: str, party: str, load_ts
 
 
 def merge_customer_dim(spark: SparkSession, base_dir: str, load_ts: datetime = NIGHTLY_LOAD_TS) -> DataFrame:
+    """The customer dimension after a type-1 upsert of the staged customers."""
     return _merge_dimension_job(spark, base_dir, "customer", load_ts)
 
 
 def merge_craftsman_dim(spark: SparkSession, base_dir: str, load_ts: datetime = NIGHTLY_LOAD_TS) -> DataFrame:
+    """The craftsman dimension after a type-1 upsert of the staged craftsmen."""
     return _merge_dimension_job(spark, base_dir, "craftsman", load_ts)
 
 
 def merge_product_dim(spark: SparkSession, base_dir: str, load_ts: datetime = NIGHTLY_LOAD_TS) -> DataFrame:
+    """The product dimension after a type-1 upsert of the staged products."""
     return _merge_dimension_job(spark, base_dir, "product", load_ts)
 
 
@@ -186,6 +203,7 @@ def _resolved(spark: SparkSession, base_dir: str, load_ts: datetime) -> DataFram
 
 
 def resolve_fact_keys(spark: SparkSession, base_dir: str, load_ts: datetime = NIGHTLY_LOAD_TS) -> DataFrame:
+    """Staged orders with warehouse ids resolved by business key."""
     return _resolved(spark, base_dir, load_ts)
 
 
@@ -198,6 +216,7 @@ def merge_order_fact(spark: SparkSession, base_dir: str, load_ts: datetime = NIG
 
 
 def classify_staged_orders(spark: SparkSession, base_dir: str, load_ts: datetime = NIGHTLY_LOAD_TS) -> DataFrame:
+    """Each resolved staged order as new, changed, unchanged or conflicting."""
     return warehouse.classify_staged_orders(
         read_table(spark, base_dir, "f_order"), _resolved(spark, base_dir, load_ts)
     )
@@ -284,6 +303,7 @@ def warehouse_from_store(store: TableStore) -> Warehouse:
 
 
 def price_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged price changes and the past spend they would restate."""
     return warehouse.price_restatement(
         _staged(spark, base_dir), read_table(spark, base_dir, "d_product"), read_table(spark, base_dir, "f_order")
     )
@@ -292,99 +312,122 @@ def price_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- data quality ------------------------------------------------------------
 
 def check_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """NULLs and repeated values of every table's key column."""
     names = SOURCE_TABLES + WAREHOUSE_TABLES
     return quality.check_constraints({n: read_table(spark, base_dir, n) for n in names})
 
 
 def completion_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fact orders whose completion date contradicts status or creation date."""
     return quality.completion_anomalies(read_table(spark, base_dir, "f_order"))
 
 
 def stale_open_orders(spark: SparkSession, base_dir: str, as_of: date = LAST_LOAD_DATE) -> DataFrame:
+    """Open orders at least sixty days old at the last load date."""
     return quality.stale_open_orders(read_table(spark, base_dir, "f_order"), as_of)
 
 
 def status_value_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per exact status value in each order table."""
     names = ["f_order", "craft_market_wide", "craft_market_orders_customers",
              "craft_market_orders", "craft_products_orders"]
     return quality.status_value_profile({n: read_table(spark, base_dir, n) for n in names})
 
 
 def orphan_fact_references(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fact references that are NULL or point to no dimension row."""
     return quality.orphan_fact_references(read_warehouse(spark, base_dir))
 
 
 def duplicate_business_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Business keys held by several dimension rows."""
     return quality.duplicate_business_keys(read_warehouse(spark, base_dir))
 
 
 def business_key_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers stored under several spellings of one normalised name and email."""
     return quality.business_key_variants(read_table(spark, base_dir, "d_customer"))
 
 
 def restated_periods(spark: SparkSession, base_dir: str, watermark: datetime = REPORT_WATERMARK) -> DataFrame:
+    """Months whose report rows a refresh from the watermark restates."""
     return analytics.restated_periods(read_table(spark, base_dir, "f_order"), watermark)
 
 
 # -- analytics ---------------------------------------------------------------
 
 def monthly_platform_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Platform orders, buying customers, spend, fee and completed orders per month."""
     return analytics.monthly_platform_revenue(read_warehouse(spark, base_dir))
 
 
 def product_type_monthly_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders, spend and median completion days per category and month."""
     return analytics.product_type_monthly_metrics(read_warehouse(spark, base_dir))
 
 
 def customer_lifetime_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All-time spend, fee, orders, median days and active span per customer."""
     return analytics.customer_lifetime_summary(read_warehouse(spark, base_dir))
 
 
 def top_craftsmen_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten craftsmen with the highest spend in each month."""
     return analytics.top_craftsmen_monthly(read_warehouse(spark, base_dir))
 
 
 def top_products_by_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The hundred most ordered products."""
     return analytics.top_products_by_orders(read_warehouse(spark, base_dir))
 
 
 def report_spend_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers whose report spend differs from their fact spend (none when correct)."""
     return analytics.report_spend_reconciliation(read_warehouse(spark, base_dir))
 
 
 def customer_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers per first-order month and how many order again later."""
     return analytics.customer_cohort_retention(read_warehouse(spark, base_dir))
 
 
 def new_vs_returning_customers_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Buying customers per month, first-time and returning."""
     return analytics.new_vs_returning_customers_monthly(read_warehouse(spark, base_dir))
 
 
 def completion_time_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Completion-day count, median, 90th percentile and mean per category."""
     return analytics.completion_time_by_type(read_warehouse(spark, base_dir))
 
 
 def spend_at_order_time_price(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spend per customer and month, separating orders whose historic price is unknown."""
     return analytics.spend_at_order_time_price(read_warehouse(spark, base_dir))
 
 
 def approx_median_completion_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median completion days per customer and month."""
     return approximate.approx_median_completion_days(read_warehouse(spark, base_dir))
 
 
 def approx_distinct_customers_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct buying customers per month."""
     return approximate.approx_distinct_customers_monthly(read_table(spark, base_dir, "f_order"))
 
 
 def approx_top_craftsmen(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Craftsmen with a large share of all orders, with their order counts."""
     return approximate.heavy_hitter_craftsmen(read_table(spark, base_dir, "f_order"))
 
 
 def approx_completion_quantiles_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate completion-day deciles per category."""
     return approximate.approx_completion_quantiles_by_type(read_warehouse(spark, base_dir))
 
 
 def link_customer_identities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer records of every source and the warehouse grouped into persons."""
     return identity.link_customer_identities({
         "source1": read_table(spark, base_dir, "craft_market_wide"),
         "source2": read_table(spark, base_dir, "craft_market_orders_customers"),
@@ -395,4 +438,5 @@ def link_customer_identities(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def completion_days_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted completion days for held-out done orders, from a model fit on the rest."""
     return model.completion_days_model(read_warehouse(spark, base_dir))
