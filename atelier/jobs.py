@@ -225,6 +225,7 @@ def classify_staged_orders(spark: SparkSession, base_dir: str, load_ts: datetime
 def update_customer_attributes(
     spark: SparkSession, base_dir: str, load_ts: datetime = NIGHTLY_LOAD_TS
 ) -> DataFrame:
+    """Customer addresses and birthdays overwritten from staging, without inserts."""
     return warehouse.update_attributes(
         read_table(spark, base_dir, "d_customer"), _staged(spark, base_dir), warehouse.CUSTOMER_DIM, load_ts
     )
