@@ -65,3 +65,12 @@ def test_refresh_equals_rebuild_on_tables(spark, sf_small):
     assert result.mart.exceptAll(full).count() == 0
     assert full.exceptAll(result.mart).count() == 0
     assert result.load_log.count() == 2
+
+
+def test_craftsman_refresh_equals_rebuild(spark):
+    before, after = make_warehouse(spark), make_warehouse(spark, _second_batch())
+    log = spark.createDataFrame([(1, T1)], LOAD_LOG_SCHEMA)
+    result = refresh.incremental_craftsman_refresh(after, report.craftsman_report(before), log)
+    full = report.craftsman_report(after)
+    assert result.mart.exceptAll(full).count() == 0 and full.exceptAll(result.mart).count() == 0
+    assert sorted(r[0] for r in result.changed.collect()) == [100, 101]

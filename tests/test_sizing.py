@@ -1,0 +1,24 @@
+"""Size checks and the command-line job list."""
+
+from atelier.__main__ import job_names
+from atelier.operators.sizing import broadcast_threshold, estimated_bytes, fits_broadcast
+
+
+def test_threshold_units(spark):
+    df = spark.range(10)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        for text, expected in (("10485760", 10485760), ("10m", 10 << 20), ("2kb", 2048), ("-1", -1)):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", text)
+            assert broadcast_threshold(df) == expected
+        assert not fits_broadcast(df)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+        assert fits_broadcast(df) and estimated_bytes(df) > 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_command_line_lists_the_jobs():
+    names = job_names()
+    assert "customer_report" in names and "load_warehouse" in names
+    assert not any(n.startswith("write_") or n.startswith("_") for n in names)
