@@ -31,12 +31,21 @@ from atelier.sources.tables import Warehouse
 
 
 def monthly_platform_revenue(wh: Warehouse, fee_rate: Decimal = FEE_RATE) -> DataFrame:
-    """Orders, buying customers, spend, fee and completed orders per creation month."""
-    totals = report_orders(wh).groupBy("month").agg(
-        F.count(F.lit(1)).alias("n_orders"),
-        F.count_distinct("customer_id").alias("n_customers"),
-        F.sum("product_price").cast(SUM_PRICE).alias("sum_paid"),
-        count_where(F.col("order_status") == F.lit(STATUS_DONE)).alias("n_done"),
+    """Orders, buying customers, spend, fee and completed orders per creation month.
+
+    Two plain aggregates instead of a distinct count: first per (month,
+    customer), then per month, where each row is one distinct customer.
+    """
+    per_customer = report_orders(wh).groupBy("month", "customer_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("product_price").alias("_paid"),
+        count_where(F.col("order_status") == F.lit(STATUS_DONE)).alias("_done"),
+    )
+    totals = per_customer.groupBy("month").agg(
+        F.sum("_n").cast("bigint").alias("n_orders"),
+        F.count("customer_id").alias("n_customers"),
+        F.sum("_paid").cast(SUM_PRICE).alias("sum_paid"),
+        F.sum("_done").alias("n_done"),
     )
     return totals.select(
         format_month("month").alias("report_period"),
@@ -66,7 +75,8 @@ def customer_lifetime_summary(wh: Warehouse, fee_rate: Decimal = FEE_RATE) -> Da
         median_of("days").alias("median_days_complete_order"),
         F.min("order_created_date").alias("first_order_date"),
         F.max("order_created_date").alias("last_order_date"),
-        F.count_distinct("month").alias("active_months"),
+        # a customer's distinct months are few (at most twelve a year), so the set stays small
+        F.size(F.collect_set("month")).alias("active_months"),
     )
     return summary.select(
         "customer_id", "sum_paid", platform_fee("sum_paid", fee_rate).alias("sum_got"),
