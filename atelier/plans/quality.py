@@ -136,9 +136,13 @@ def business_key_variants(d_customer: DataFrame) -> DataFrame:
         normalise_name("customer_name").alias("norm_name"),
         normalise_email("customer_email").alias("norm_email"),
     )
-    grouped = normalised.groupBy("norm_name", "norm_email").agg(
-        F.count_distinct(F.struct("customer_name", "customer_email")).alias("n_variants"),
-        F.array_sort(F.collect_list("customer_id")).alias("ids"),
+    # one row per exact spelling first, so the variants are counted as rows
+    spellings = normalised.groupBy("norm_name", "norm_email", "customer_name", "customer_email").agg(
+        F.collect_list("customer_id").alias("_ids")
+    )
+    grouped = spellings.groupBy("norm_name", "norm_email").agg(
+        F.count(F.lit(1)).alias("n_variants"),
+        F.array_sort(F.flatten(F.collect_list("_ids"))).alias("ids"),
     )
     return grouped.where(F.col("n_variants") >= 2).select(
         "norm_name", "norm_email", F.col("n_variants").cast("bigint"), "ids"
