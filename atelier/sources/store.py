@@ -181,6 +181,12 @@ class TableStore:
         folders.update(written)
         return {"key": key, "buckets": buckets, "folders": folders}
 
+    def read_buckets(self, name: str, buckets: list[int], schema: StructType) -> DataFrame:
+        """Rows of some buckets of a published bucketed table; other folders are not read."""
+        folders = self.tables()[name]["folders"]
+        chosen = [folders[str(b)] for b in buckets if str(b) in folders]
+        return self.spark.read.schema(schema).parquet(*chosen) if chosen else self.spark.createDataFrame([], schema)
+
     def append_bucketed_part(self, name: str, df: DataFrame, key: str, buckets: int) -> dict:
         """Append ``df`` as a new part partitioned by bucket; return the entry to publish.
 
