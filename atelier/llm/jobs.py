@@ -6,11 +6,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atelier.llm.contamination import contamination_report
+from atelier.llm.mixture import capped_targets, mixture_report
 from atelier.llm.quality import quality_scores
 from atelier.llm.secrets import credential_report
+from atelier.llm.shards import shard_plan
+from atelier.llm.urls import judge_urls
+from atelier.llm.vectors import scaled_to_integers, top_k
 from atelier.sources.tables import table_path
 
 
+#: Weights of the sources in a mix, in the order of their names, over and over.
+SOURCE_WEIGHTS = (5, 2, 1)
+
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
@@ -34,3 +44,31 @@ def score_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """A quality score for every document, learnt from the labels of two thirds of them."""
     scored = quality_scores(read(spark, base_dir, "documents"), read(spark, base_dir, "labels"), ~held_out(3))
     return scored.select("doc_id", held_out(3).alias("held_out"), "score", "predicted")
+
+
+def mix_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes, with each source repeated three times at most."""
+
+    def targets(sizes: dict) -> dict:
+        names = sorted(sizes, key=lambda s: (s is None, s))
+        weights = {s: SOURCE_WEIGHTS[i % len(SOURCE_WEIGHTS)] for i, s in enumerate(names)}
+        return capped_targets(sizes, weights, 3)
+
+    return mixture_report(read(spark, base_dir, "documents"), "source", targets, repeats=3)
+
+
+def filter_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A verdict on the URL of every page."""
+    return judge_urls(read(spark, base_dir, "pages"), URL_RULES)
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five best partners, by inner product, of every fiftieth vector."""
+    return top_k(scaled_to_integers(read(spark, base_dir, "embeddings")), F.col("vec_id") % 50 == 0, 5)
+
+
+def assign_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The shard of every document, and its place there, with equal bytes in all 16 shards."""
+    return shard_plan(read(spark, base_dir, "documents"), 16).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )

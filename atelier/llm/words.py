@@ -124,3 +124,14 @@ def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     for k in range(width):
         out = out * _STEP + np.where(left > k, held[at + k], np.uint64(k + 1))
     return mix(out), begins
+
+
+def count_words(texts: pa.Array, letters: np.ndarray = SPACED) -> np.ndarray:
+    """How many words each text has; null counts as empty."""
+    data, offsets = text_bytes(texts)
+    inside = letters[data]
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    cuts = offsets[:-1][offsets[:-1] < len(data)]
+    begins[cuts] = inside[cuts]
+    return np.diff(np.concatenate([[0], np.cumsum(begins)])[offsets])
