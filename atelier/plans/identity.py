@@ -4,12 +4,8 @@ Two records belong to one person when they share a normalised e-mail, or a
 normalised name together with a birthday, directly or through other records.
 Persons are the connected components of that relation.
 
-Records and match keys form a bipartite graph (record - key), so a key held by
-many records costs one edge per record instead of one per pair. Components
-are found by min-label propagation: every key takes the smallest label of its
-records and every record the smallest label of its keys, until nothing
-changes. Each round is two joins and two grouped ``min`` aggregates, and the
-labels are checkpointed to the shared folder so the lineage stays short.
+Every record is linked to the smallest one that has the same key, so a key held
+by many records costs one edge per record instead of one per pair.
 """
 
 from __future__ import annotations
@@ -19,11 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from atelier.session import checkpointed
-
-from atelier.functions.text import normalise_email, normalise_name
-
-MAX_ROUNDS = 50
+from atelier.functions.text import nfc, normalise_email, normalise_name
+from atelier.operators.components import connected_components
 
 
 def customer_records(tables: dict[str, DataFrame]) -> DataFrame:
@@ -40,7 +33,7 @@ def customer_records(tables: dict[str, DataFrame]) -> DataFrame:
 def match_keys(records: DataFrame) -> DataFrame:
     """Distinct (record, key) edges; a record without usable details has none."""
     rec = F.struct("source", "customer_id").alias("rec")
-    email = normalise_email("customer_email")
+    email = normalise_email(nfc(F.col("customer_email")))
     name = normalise_name("customer_name")
     by_email = F.when(email.isNotNull(), F.concat(F.lit("e:"), email))
     by_name = F.when(
@@ -51,34 +44,15 @@ def match_keys(records: DataFrame) -> DataFrame:
     return keyed.where(F.col("key").isNotNull()).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``(rec, label)``: the smallest ``rec`` of each node's component.
-
-    ``nodes`` has one column ``rec``; ``edges`` has ``rec`` and ``key``.
-    """
-    labels = checkpointed(nodes.select("rec", F.col("rec").alias("label")))
-    for _ in range(max_rounds):
-        key_labels = edges.join(labels, "rec").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = edges.join(key_labels, "key").groupBy("rec").agg(F.min("key_label").alias("offered"))
-        updated = checkpointed(labels.join(offered, "rec", "left").select(
-            "rec",
-            F.when(F.col("offered").isNotNull() & (F.col("offered") < F.col("label")), F.col("offered"))
-            .otherwise(F.col("label")).alias("label"),
-            (F.col("offered").isNotNull() & (F.col("offered") < F.col("label"))).alias("_changed"),
-        ))
-        changed = updated.where("_changed").limit(1).count() > 0
-        labels = updated.drop("_changed")
-        if not changed:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-
-
 def link_customer_identities(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per (source, customer_id) record with the smallest record of its person."""
     records = customer_records(tables).where(F.col("customer_id").isNotNull())
-    nodes = records.select(F.struct("source", "customer_id").alias("rec")).distinct()
-    labels = connected_components(nodes, match_keys(records))
-    return labels.select(
-        F.col("rec.source").alias("source"), F.col("rec.customer_id").alias("customer_id"),
-        F.col("label.source").alias("cluster_source"), F.col("label.customer_id").alias("cluster_customer_id"),
+    nodes = records.select(F.struct("source", "customer_id").alias("node")).distinct()
+    keyed = match_keys(records)
+    first = keyed.groupBy("key").agg(F.min("rec").alias("first"))
+    labels = connected_components(keyed.join(first, "key").select("rec", "first"))
+    person = F.coalesce("label", "node")
+    return nodes.join(labels, "node", "left").select(
+        F.col("node.source").alias("source"), F.col("node.customer_id").alias("customer_id"),
+        person["source"].alias("cluster_source"), person["customer_id"].alias("cluster_customer_id"),
     )

@@ -12,7 +12,7 @@ WITH RECURSIVE details AS (
 ),
 records AS (SELECT DISTINCT source, customer_id FROM details WHERE customer_id IS NOT NULL),
 keys AS (
-    SELECT DISTINCT source, customer_id, 'e:' || lower(trim(customer_email)) AS k
+    SELECT DISTINCT source, customer_id, 'e:' || lower(trim(nfc_normalize(customer_email))) AS k
     FROM details WHERE customer_id IS NOT NULL AND customer_email IS NOT NULL
     UNION
     SELECT DISTINCT source, customer_id,
