@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from atelier.llm.contamination import contamination_report
 from atelier.llm.mixture import capped_targets, mixture_report
+from atelier.llm.near_duplicates import near_duplicate_groups
 from atelier.llm.quality import quality_scores
 from atelier.llm.secrets import credential_report
 from atelier.llm.shards import shard_plan
@@ -72,3 +73,8 @@ def assign_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     return shard_plan(read(spark, base_dir, "documents"), 16).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def group_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of every document among those that share four fifths of their runs of four words."""
+    return near_duplicate_groups(read(spark, base_dir, "documents"), width=4, percent=80)
