@@ -6,8 +6,8 @@ import numpy as np
 
 from atelier.llm.words import mix
 
-SLOTS = 128
-_RANDOM_BITS = np.uint64(25)
+SLOTS = 512
+_RANDOM_BITS = np.uint64(23)  # besides the 9 of a rank
 
 
 def super_minhash(elements: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -25,7 +25,7 @@ def super_minhash(elements: np.ndarray, first: np.ndarray) -> np.ndarray:
     values = np.full(sets * SLOTS, np.uint32(0xFFFFFFFF))
     base = np.repeat(np.arange(sets) * SLOTS, np.diff(first))
     start = (elements & np.uint64(SLOTS - 1)).astype(np.int64)
-    width = ((elements >> np.uint64(7)) & np.uint64(SLOTS - 1)).astype(np.int64) | 1
+    width = ((elements >> np.uint64(20)) & np.uint64(SLOTS - 1)).astype(np.int64) | 1
     for rank in range(SLOTS):
         if not len(elements):
             break

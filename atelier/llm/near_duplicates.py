@@ -30,8 +30,8 @@ from atelier.session import run_dir
 BANDS, BAND_SLOTS = 20, 3
 #: Most nodes of a bucket that are compared in one place (twice as many where two blocks meet).
 BLOCK = 1024
-#: How far an estimate from signatures may fall short of the similarity, four standard errors.
-SLACK = 0.13
+#: How far an estimate from signatures may fall short of the similarity: 3.5 standard errors.
+SLACK = 0.06
 
 
 def _sets(texts: pa.Array, width: int) -> tuple[list[np.ndarray], np.ndarray]:
