@@ -9,6 +9,7 @@ from atelier.llm.contamination import contamination_report
 from atelier.llm.mixture import capped_targets, mixture_report
 from atelier.llm.near_duplicates import near_duplicate_groups
 from atelier.llm.quality import quality_scores
+from atelier.llm.repeated_passages import passage_report
 from atelier.llm.secrets import credential_report
 from atelier.llm.shards import shard_plan
 from atelier.llm.urls import judge_urls
@@ -78,3 +79,8 @@ def assign_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of every document among those that share four fifths of their runs of four words."""
     return near_duplicate_groups(read(spark, base_dir, "documents"), width=4, percent=80)
+
+
+def cut_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one has."""
+    return passage_report(read(spark, base_dir, "documents"))

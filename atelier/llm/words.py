@@ -135,3 +135,11 @@ def count_words(texts: pa.Array, letters: np.ndarray = SPACED) -> np.ndarray:
     cuts = offsets[:-1][offsets[:-1] < len(data)]
     begins[cuts] = inside[cuts]
     return np.diff(np.concatenate([[0], np.cumsum(begins)])[offsets])
+
+
+def run_hashes(words: Words, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of runs of consecutive words, whose lengths may differ; ``ends`` are exclusive."""
+    size = len(words.hashes)
+    sums = np.zeros(size + 1, np.uint64)
+    np.cumsum(words.hashes * _power("up", size), out=sums[1:])
+    return mix((sums[ends] - sums[begins]) * _power("down", size + 1)[begins] + (ends - begins).astype(np.uint64))
