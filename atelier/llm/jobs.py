@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atelier.llm.contamination import contamination_report
+from atelier.llm.language_model import language_model_scores
 from atelier.llm.mixture import capped_targets, mixture_report
 from atelier.llm.near_duplicates import near_duplicate_groups
 from atelier.llm.quality import quality_scores
@@ -84,3 +85,9 @@ def group_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def cut_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the passages that an earlier one has."""
     return passage_report(read(spark, base_dir, "documents"))
+
+
+def score_language(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The log10 probability of every document, under a model learnt from four fifths of them."""
+    scored = language_model_scores(read(spark, base_dir, "documents"), ~held_out(5))
+    return scored.select("doc_id", held_out(5).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
