@@ -4,13 +4,22 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from decimal import Decimal
 
 import duckdb
+import pytest
 
 from atelier.schemas import TABLE_COLUMNS
 
 
+def data_root() -> str:
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return root
+
+
 def duckdb_over(base_dir: str, tables: list[str] | None = None) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with one view per table file under ``base_dir``."""
     con = duckdb.connect()

@@ -11,7 +11,7 @@ import pytest
 
 from atelier import jobs
 from atelier.plans.sql import available, statement
-from helpers import assert_same_rows, duckdb_over
+from helpers import assert_same_rows, data_root, duckdb_over
 
 # The expanded report pairs every order with every category and craftsman of
 # its customer; the hand-built case in test_report covers it at a readable size.
@@ -38,8 +38,6 @@ ODD_NAMES = [
 
 @pytest.mark.parametrize("name", ODD_NAMES)
 def test_query_matches_statement_on_odd_rows(spark, name):
-    from conftest import data_root
-
     odd = os.path.join(data_root(), "odd")
     assert_same_rows(getattr(jobs, name)(spark, odd), duckdb_over(odd), statement(name))
 
