@@ -70,26 +70,29 @@ def _signed(docs: DataFrame, width: int, text: str) -> DataFrame:
 
 
 def _meetings(nodes: DataFrame) -> DataFrame:
-    """(meeting, node): nodes that are to be compared with each other, a bounded number in each meeting."""
-    banded = nodes.select("node", F.explode("bands").alias("band"))
+    """(meeting, place, node): nodes to be compared, a bounded number in each meeting, and the band that they share."""
+    banded = nodes.select("node", F.posexplode("bands").alias("place", "band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: other != F.col("block"))
     pair = F.transform(others, lambda other: F.xxhash64("band", F.least("block", other), F.greatest("block", other)))
     rows = banded.join(shared, "band").withColumn("blocks", blocks).withColumn("block", block)
-    return rows.select("node", F.explode(F.when(F.col("blocks") == 1, F.array("band")).otherwise(pair)).alias("meeting"))
+    return rows.select("node", "place", F.explode(F.when(F.col("blocks") == 1, F.array("band")).otherwise(pair)).alias("meeting"))
 
 
 def _compare(rows: pa.Table, least: float, every: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Likely pairs within each meeting: every one between groups, or each node with its best predecessor.
 
-    Rows at a distance of 1 are compared first, then those at 2, and so on.
+    Rows at a distance of 1 are compared first, then those at 2, and so on. Of
+    the meetings of a pair, only that of the first band they share names it.
     """
     meeting, node = rows["meeting"].to_numpy(), rows["node"].to_numpy()
     group = rows["label"].to_numpy()
     chunks = rows["signature"].combine_chunks()
     signature = np.frombuffer(b"".join(chunks.to_pylist()), np.uint64).reshape(len(node), SLOTS // 8).view(np.uint8)
+    bands = rows["bands"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+    band = rows["place"].to_numpy()
     place = np.arange(len(node)) - np.searchsorted(meeting, meeting)
     best, partner = np.zeros(len(node)), np.arange(len(node))
     later = np.flatnonzero(place)
@@ -101,6 +104,7 @@ def _compare(rows: pa.Table, least: float, every: bool) -> Iterator[tuple[np.nda
         ])
         if every:
             found = pairs[alike >= least]
+            found = found[(bands[found] == bands[found - distance]).argmax(1) == band[found]]
             yield node[found], node[found - distance]
         else:
             better = alike > best[pairs]
@@ -156,7 +160,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, te
     linked = signed.where("size > 0 and doc_id is not null")
     nodes = linked.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("signature").alias("signature"))
     path = run_dir(spark, "similar-nodes")
-    meetings = _meetings(nodes).join(nodes.select("node", "signature"), "node")
+    meetings = _meetings(nodes).join(nodes.select("node", "signature", "bands"), "node")
     meetings.write.parquet(f"{path}/meetings")
     meetings = spark.read.parquet(f"{path}/meetings")
 
