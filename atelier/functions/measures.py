@@ -81,24 +81,35 @@ def count_where(condition: Column) -> Column:
 def report_measures(
     price: str = "product_price",
     status: str = "order_status",
-    days: str | Column = "days",
+    days: str = "days",
+    weight: str = "n",
     rate: Decimal = FEE_RATE,
 ) -> list[Column]:
-    """The ten report measures, in output order, for one group of orders."""
+    """The ten report measures, in output order, over rows that each stand for ``weight`` equal orders.
+
+    Sums and counts are weighted, and the exact median takes the weight as the
+    frequency of its value.
+    """
+    n = F.col(weight)
     status_col = F.col(status)
-    price_sum = F.sum(F.col(price)).cast(SUM_PRICE)
-    n_orders = F.count(F.lit(1))
+    price_col = F.col(price)
+    price_sum = F.sum(price_col * n.cast("decimal(20,0)"))
+
+    def weighted_count(cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).cast("bigint")
+
+    n_orders = F.sum(n).cast("bigint")
     return [
-        price_sum.alias("sum_paid"),
-        platform_fee(price_sum, rate).alias("sum_got"),
+        price_sum.cast(SUM_PRICE).alias("sum_paid"),
+        platform_fee(price_sum.cast(SUM_PRICE), rate).alias("sum_got"),
         n_orders.alias("q_orders"),
-        safe_ratio(F.sum(F.col(price)), F.count(F.col(price))).alias("av_sum_per_order"),
-        median_of(days).alias("median_days_complete_order"),
+        safe_ratio(price_sum, weighted_count(price_col.isNotNull())).alias("av_sum_per_order"),
+        F.percentile(F.col(days), F.lit(0.5), n).alias("median_days_complete_order"),
         n_orders.alias("count_order_created"),
-        count_where(status_col == F.lit(STATUS_IN_PROGRESS)).alias("count_order_in_progress"),
-        count_where(status_col == F.lit(STATUS_DELIVERY)).alias("count_order_delivery"),
-        count_where(status_col == F.lit(STATUS_DONE)).alias("count_order_done"),
-        count_where(status_col != F.lit(STATUS_DONE)).alias("count_order_not_done"),
+        weighted_count(status_col == F.lit(STATUS_IN_PROGRESS)).alias("count_order_in_progress"),
+        weighted_count(status_col == F.lit(STATUS_DELIVERY)).alias("count_order_delivery"),
+        weighted_count(status_col == F.lit(STATUS_DONE)).alias("count_order_done"),
+        weighted_count(status_col != F.lit(STATUS_DONE)).alias("count_order_not_done"),
     ]
 
 
@@ -144,39 +155,3 @@ def timestamp_literal(value: datetime | str) -> Column:
 
 def date_literal(value: date | str) -> Column:
     return F.lit(value.isoformat() if isinstance(value, date) else str(value)).cast("date")
-
-
-def weighted_report_measures(
-    price: str = "product_price",
-    status: str = "order_status",
-    days: str = "days",
-    weight: str = "n",
-    rate: Decimal = FEE_RATE,
-) -> list[Column]:
-    """The ten report measures over pre-aggregated rows that each stand for ``weight`` orders.
-
-    Equal to :func:`report_measures` over the orders themselves: sums and
-    counts are weighted, and the exact median takes the weight as the
-    frequency of its value.
-    """
-    n = F.col(weight)
-    status_col = F.col(status)
-    price_col = F.col(price)
-    price_sum = F.sum(price_col * n.cast("decimal(20,0)"))
-
-    def weighted_count(cond: Column) -> Column:
-        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).cast("bigint")
-
-    n_orders = F.sum(n).cast("bigint")
-    return [
-        price_sum.cast(SUM_PRICE).alias("sum_paid"),
-        platform_fee(price_sum.cast(SUM_PRICE), rate).alias("sum_got"),
-        n_orders.alias("q_orders"),
-        safe_ratio(price_sum, weighted_count(price_col.isNotNull())).alias("av_sum_per_order"),
-        F.percentile(F.col(days), F.lit(0.5), n).alias("median_days_complete_order"),
-        n_orders.alias("count_order_created"),
-        weighted_count(status_col == F.lit(STATUS_IN_PROGRESS)).alias("count_order_in_progress"),
-        weighted_count(status_col == F.lit(STATUS_DELIVERY)).alias("count_order_delivery"),
-        weighted_count(status_col == F.lit(STATUS_DONE)).alias("count_order_done"),
-        weighted_count(status_col != F.lit(STATUS_DONE)).alias("count_order_not_done"),
-    ]

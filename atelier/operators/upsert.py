@@ -96,3 +96,8 @@ def unmatched(changes: DataFrame, target: DataFrame, keys: list[str], null_safe:
     return changes.alias("c").join(
         target.select(*keys).alias("t"), key_match("c", "t", keys, null_safe), "left_anti"
     )
+
+
+def insert_rows(target: DataFrame, rows: DataFrame) -> DataFrame:
+    """``INSERT INTO target (columns of rows)``: columns that ``rows`` does not name become NULL."""
+    return target.unionByName(rows, allowMissingColumns=True).select(*target.columns)

@@ -1,7 +1,8 @@
 """Platform analytics over the star schema: revenue, cohorts, rankings, distributions.
 
-All of them start from the same report orders as the customer report and
-aggregate with map-side partial aggregation. Top-k lists use a rank filter,
+All of them start from the orders with a known product, aggregate them with
+map-side partial aggregation, and only then check that the customer is known,
+so a very large customer's orders never meet in one task. Top-k lists use a rank filter,
 which Spark turns into a per-partition limit before the shuffle, or a global
 ordered limit that keeps only k rows per task.
 """
@@ -25,7 +26,7 @@ from atelier.functions.measures import (
     platform_fee,
     timestamp_literal,
 )
-from atelier.plans.report import customer_report, report_orders
+from atelier.plans.report import customer_report, known_only, product_orders
 from atelier.schemas import SUM_PRICE
 from atelier.sources.tables import Warehouse
 
@@ -36,12 +37,12 @@ def monthly_platform_revenue(wh: Warehouse, fee_rate: Decimal = FEE_RATE) -> Dat
     Two plain aggregates instead of a distinct count: first per (month,
     customer), then per month, where each row is one distinct customer.
     """
-    per_customer = report_orders(wh).groupBy("month", "customer_id").agg(
+    per_customer = product_orders(wh).groupBy("month", "customer_id").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum("product_price").alias("_paid"),
         count_where(F.col("order_status") == F.lit(STATUS_DONE)).alias("_done"),
     )
-    totals = per_customer.groupBy("month").agg(
+    totals = known_only(per_customer, wh.d_customer, "customer_id").groupBy("month").agg(
         F.sum("_n").cast("bigint").alias("n_orders"),
         F.count("customer_id").alias("n_customers"),
         F.sum("_paid").cast(SUM_PRICE).alias("sum_paid"),
@@ -57,7 +58,8 @@ def monthly_platform_revenue(wh: Warehouse, fee_rate: Decimal = FEE_RATE) -> Dat
 
 def product_type_monthly_metrics(wh: Warehouse) -> DataFrame:
     """Orders, spend and median completion days per product category and month."""
-    grouped = report_orders(wh).groupBy("product_type", "month").agg(
+    orders = known_only(product_orders(wh), wh.d_customer, "customer_id")
+    grouped = orders.groupBy("product_type", "month").agg(
         F.count(F.lit(1)).alias("n_orders"),
         F.sum("product_price").cast(SUM_PRICE).alias("sum_paid"),
         median_of("days").alias("median_days"),
@@ -69,7 +71,7 @@ def product_type_monthly_metrics(wh: Warehouse) -> DataFrame:
 
 def customer_lifetime_summary(wh: Warehouse, fee_rate: Decimal = FEE_RATE) -> DataFrame:
     """All-time spend, fee, orders, median completion days and active span per customer."""
-    summary = report_orders(wh).groupBy("customer_id").agg(
+    summary = product_orders(wh).groupBy("customer_id").agg(
         F.sum("product_price").cast(SUM_PRICE).alias("sum_paid"),
         F.count(F.lit(1)).alias("q_orders"),
         median_of("days").alias("median_days_complete_order"),
@@ -78,7 +80,7 @@ def customer_lifetime_summary(wh: Warehouse, fee_rate: Decimal = FEE_RATE) -> Da
         # a customer's distinct months are few (at most twelve a year), so the set stays small
         F.size(F.collect_set("month")).alias("active_months"),
     )
-    return summary.select(
+    return known_only(summary, wh.d_customer, "customer_id").select(
         "customer_id", "sum_paid", platform_fee("sum_paid", fee_rate).alias("sum_got"),
         "q_orders", "median_days_complete_order", "first_order_date", "last_order_date",
         F.col("active_months").cast("bigint"),
@@ -112,9 +114,8 @@ def top_craftsmen_monthly(wh: Warehouse, k: int = 10) -> DataFrame:
 def top_products_by_orders(wh: Warehouse, k: int = 100) -> DataFrame:
     """The ``k`` most ordered products over all time (ties to the smaller id)."""
     products = wh.d_product.select("product_id", "product_name", "product_type")
-    counts = wh.f_order.select("product_id").join(products.select("product_id"), "product_id", "left_semi") \
-        .groupBy("product_id").agg(F.count(F.lit(1)).alias("n_orders"))
-    top = counts.orderBy(F.col("n_orders").desc(), F.col("product_id").asc()).limit(k)
+    counts = wh.f_order.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_orders"))
+    top = known_only(counts, products, "product_id").orderBy(F.col("n_orders").desc(), F.col("product_id").asc()).limit(k)
     # the window below sees at most k rows
     ranked = top.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("n_orders").desc(), F.col("product_id").asc()))
@@ -130,7 +131,7 @@ def report_spend_reconciliation(wh: Warehouse, report: DataFrame | None = None)
     from_report = report.groupBy("customer_id").agg(
         F.sum("sum_paid").cast(SUM_PRICE).alias("report_sum_paid")
     )
-    from_fact = report_orders(wh).groupBy("customer_id").agg(
+    from_fact = product_orders(wh).groupBy("customer_id").agg(
         F.sum("product_price").cast(SUM_PRICE).alias("fact_sum_paid")
     )
     compared = from_report.join(from_fact, "customer_id", "left")
@@ -141,7 +142,9 @@ def report_spend_reconciliation(wh: Warehouse, report: DataFrame | None = None)
 
 def _customer_months(wh: Warehouse) -> DataFrame:
     """One row per customer and month with report orders, with the customer's first month."""
-    months = report_orders(wh).select("customer_id", "month").distinct()
+    months = known_only(
+        product_orders(wh).select("customer_id", "month").distinct(), wh.d_customer, "customer_id"
+    )
     first = months.groupBy("customer_id").agg(F.min("month").alias("first_month"))
     return months.join(first, "customer_id")
 
@@ -210,29 +213,31 @@ def restated_periods(f_order: DataFrame, watermark: datetime) -> DataFrame:
     )
 
 
-def spend_at_order_time_price(wh: Warehouse) -> DataFrame:
-    """Spend per customer and month, separating orders whose price may have changed since.
+def spend_at_order_time_price(wh: Warehouse, prices: DataFrame) -> DataFrame:
+    """Spend per customer and month at the price valid when each order was placed.
 
-    The product dimension is type 1: it holds only the current price and the
-    time that price was loaded. An order placed after its product row was last
-    loaded was certainly sold at the current price; for older orders the price
-    at order time is not recorded. Columns: the spend at current prices,
-    the part of it backed by a price valid at order time, and the number of
-    orders whose historic price is unknown.
+    ``prices`` holds price periods: one holds from ``valid_from`` up to the day
+    before ``valid_to``, or until now. Orders are counted per customer, product
+    and day before they meet the periods. The spend at current prices, which
+    the monthly reports use, stands beside it. Orders of products without a
+    period are left out; customers need not be known.
     """
-    orders = wh.f_order.select("customer_id", "product_id", "order_created_date").join(
-        wh.d_product.select("product_id", "product_price", F.col("load_dttm").alias("_price_since")),
-        "product_id",
-    )
-    price_known = F.col("order_created_date").cast("timestamp_ntz") >= F.col("_price_since")
-    grouped = orders.groupBy("customer_id", month_start("order_created_date").alias("month")).agg(
-        F.sum("product_price").cast(SUM_PRICE).alias("sum_paid_current_price"),
-        F.sum(F.when(price_known, F.col("product_price"))).cast(SUM_PRICE).alias("sum_paid_price_known"),
-        count_where(F.col("product_price").isNotNull() & ~price_known).alias("n_orders_price_unknown"),
-        F.count(F.lit(1)).alias("n_orders"),
+    days = wh.f_order.groupBy("customer_id", "product_id", "order_created_date").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    periods = prices.select("product_id", F.col("product_price").alias("_then"), "valid_from", "valid_to")
+    current = wh.d_product.select("product_id", F.col("product_price").alias("_now"))
+    day = F.col("order_created_date")
+    priced = days.join(periods, "product_id").where(
+        (day >= F.col("valid_from")) & (F.col("valid_to").isNull() | (day < F.col("valid_to")))
+    ).join(current, "product_id", "left")
+    n = F.col("n").cast("decimal(20,0)")
+    grouped = priced.groupBy("customer_id", month_start("order_created_date").alias("month")).agg(
+        F.sum("n").cast("bigint").alias("n_orders"),
+        F.sum(F.col("_then") * n).cast(SUM_PRICE).alias("sum_paid"),
+        F.sum(F.col("_now") * n).cast(SUM_PRICE).alias("sum_paid_current_price"),
     )
     return grouped.select(
-        "customer_id", format_month("month").alias("report_period"), "n_orders",
-        "sum_paid_current_price", "sum_paid_price_known",
-        F.col("n_orders_price_unknown").cast("bigint"),
+        "customer_id", format_month("month").alias("report_period"),
+        "n_orders", "sum_paid", "sum_paid_current_price",
     )

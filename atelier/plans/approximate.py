@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from atelier.functions.measures import format_month, month_start
 from atelier.plans.analytics import completed_orders
-from atelier.plans.report import report_orders
+from atelier.plans.report import known_only, product_orders
 from atelier.sources.tables import Warehouse
 
 # Rank accuracy of the quantile summaries: the rank error is at most n / QUANTILE_ACCURACY.
@@ -25,10 +25,10 @@ DECILES = [i / 10 for i in range(1, 10)]
 
 def approx_median_completion_days(wh: Warehouse) -> DataFrame:
     """Approximate median completion days per customer and month (groups with a value)."""
-    grouped = report_orders(wh).where(F.col("days").isNotNull()).groupBy("customer_id", "month").agg(
+    grouped = product_orders(wh).where(F.col("days").isNotNull()).groupBy("customer_id", "month").agg(
         F.percentile_approx("days", 0.5, QUANTILE_ACCURACY).alias("_median")
     )
-    return grouped.select(
+    return known_only(grouped, wh.d_customer, "customer_id").select(
         "customer_id", format_month("month").alias("report_period"),
         F.col("_median").cast("double").alias("approx_median_days"),
     )

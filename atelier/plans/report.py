@@ -1,23 +1,20 @@
 """Customer and craftsman reports over the star schema.
 
-Plan shape of the monthly customer report (``customer_report``):
-
-* the fact is pruned to the columns used and joined to the product's type
-  and price: broadcast when the product columns are measured small, and
-  otherwise after a first aggregation to one row per (customer, month,
-  product, status, completion days), so a customer or product holding a large
-  share of all orders collapses to few rows before the shuffle;
-* the measures are aggregated per (customer, month) with the order counts as
-  weights (the exact median takes them as frequencies), combining partially
-  on the map side;
-* the customer's columns are joined last, to the small grouped result, which
-  also drops unknown customers; the all-time favourites are counted per
-  (customer, value) from the same weighted rows and reduced to the top value
-  per customer with a mergeable ``min`` aggregate.
+Plan shape of the monthly reports:
+
+* the fact is scanned once and counted per customer, craftsman, product, month,
+  status and completion days; these counts are written once and everything
+  else is derived from them, so a customer or product holding a large share of
+  all orders collapses to fewer rows before any join;
+* the measures are aggregated per (customer, month) with the counts as weights
+  (the exact median takes them as frequencies), combining partially on the map
+  side; the all-time favourites are counted per (customer, value) and reduced
+  to the top value per customer with a mergeable ``min`` aggregate;
+* customers are joined last, to the small grouped results, which also drops
+  unknown ones.
 
 Every join is a plain equi-join, so adaptive execution chooses broadcast or
-sort-merge from measured sizes and splits a skewed customer or product
-partition across tasks.
+sort-merge from measured sizes.
 """
 
 from __future__ import annotations
@@ -34,10 +31,8 @@ from atelier.functions.measures import (
     month_start,
     report_measures,
     single_order_measures,
-    weighted_report_measures,
 )
 from atelier.operators.ranking import TIES_FIRST, rank_by_count, top_per_group
-from atelier.operators.sizing import fits_broadcast
 from atelier.schemas import (
     CRAFTSMAN_COLUMNS,
     CRAFTSMAN_REPORT_COLUMNS,
@@ -47,6 +42,7 @@ from atelier.schemas import (
     ORDER_METRIC_COLUMNS,
     REPORT_COLUMNS,
 )
+from atelier.session import written
 from atelier.sources.tables import Warehouse
 
 _FACT_USED = [
@@ -62,89 +58,95 @@ def restrict_to_keys(df: DataFrame, keys: DataFrame | None, key: str = "customer
     return df.join(keys.select(key).where(F.col(key).isNotNull()), key, "left_semi")
 
 
-def report_orders(wh: Warehouse, keys: DataFrame | None = None) -> DataFrame:
-    """Orders the customer report counts: known customer and known product.
+def product_orders(wh: Warehouse) -> DataFrame:
+    """Orders with a known product; adds ``product_type``, ``product_price``, ``days`` and ``month``.
 
-    An unknown craftsman does not remove an order. Adds ``product_type``,
-    ``product_price``, ``days`` (creation to completion) and ``month``.
+    The customer is not checked. Group these rows first and check the groups
+    with :func:`known_only`: a check by id before grouping would shuffle every
+    order of a very large customer into one task.
     """
-    fact = restrict_to_keys(wh.f_order.select(*_FACT_USED), keys)
-    customers = wh.d_customer.select("customer_id")
     products = wh.d_product.select("product_id", "product_type", "product_price")
     return (
-        fact.join(customers, "customer_id", "left_semi")
+        wh.f_order.select(*_FACT_USED)
         .join(products, "product_id")
         .withColumn("days", completion_days())
         .withColumn("month", month_start("order_created_date"))
     )
 
 
-def order_groups(wh: Warehouse, party: str = "customer_id", keys: DataFrame | None = None) -> DataFrame:
-    """Fact orders with product details, one row per order or per group of ``n`` orders.
+def known_only(df: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """Rows whose key has a dimension row."""
+    return df.join(dim.select(key), key, "left_semi")
+
 
-    When the product columns are measured below the broadcast limit they are
-    broadcast and every order stays one row; the aggregates that follow then
-    combine a hot customer's orders map-side. Beyond that limit
-    the orders are first aggregated per (party, month, product, status,
-    days), so the shuffle that the product join needs moves those few rows
-    instead of every order of a hot customer or product. Orders with an
-    unknown product are dropped; the party is not checked here.
+def count_orders(wh: Warehouse, keys: DataFrame | None = None, key: str = "customer_id") -> DataFrame:
+    """Fact orders counted (``n``) per customer, craftsman, product, month, status and completion days.
+
+    Everything the reports need follows from these counts. The fact is grouped
+    before it is restricted to ``keys``, so a large customer's orders combine
+    on the map side; Catalyst moves the restriction below the grouping when
+    the keys are few enough to broadcast.
     """
-    fact = restrict_to_keys(wh.f_order.select(*_FACT_USED), keys, party).select(
-        party,
-        month_start("order_created_date").alias("month"),
-        "product_id",
-        "order_status",
-        completion_days().alias("days"),
-    )
-    products = wh.d_product.select("product_id", "product_type", "product_price")
-    if fits_broadcast(products):
-        return fact.join(F.broadcast(products), "product_id")
-    grouped = fact.groupBy(party, "month", "product_id", "order_status", "days").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    return grouped.join(products, "product_id")
+    counted = wh.f_order.groupBy(
+        "customer_id", "craftsman_id", "product_id",
+        month_start("order_created_date").alias("month"), "order_status", completion_days().alias("days"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+    return restrict_to_keys(counted, keys, key)
+
 
+def order_groups(wh: Warehouse, keys: DataFrame | None = None, key: str = "customer_id") -> DataFrame:
+    """:func:`count_orders`, written once, so that a report scans the fact once."""
+    return written(count_orders(wh, keys, key), "order-groups")
 
-def _measures(groups: DataFrame, fee_rate: Decimal) -> list:
-    """Plain measures over one row per order, weighted ones over pre-aggregated rows."""
-    if "n" in groups.columns:
-        return weighted_report_measures(rate=fee_rate)
-    return report_measures(rate=fee_rate)
+
+def _with_products(groups: DataFrame, wh: Warehouse) -> DataFrame:
+    """Order groups with a known product, and its type and price."""
+    return groups.join(wh.d_product.select("product_id", "product_type", "product_price"), "product_id")
+
+
+def _monthly(groups: DataFrame, wh: Warehouse, key: str, fee_rate: Decimal) -> DataFrame:
+    return (
+        _with_products(groups, wh).groupBy(key, "month")
+        .agg(*report_measures(rate=fee_rate))
+        .withColumn("report_period", format_month("month"))
+    )
 
 
-def weighted_category_counts(groups: DataFrame, key: str = "customer_id") -> DataFrame:
+def _category_counts(groups: DataFrame, wh: Warehouse, key: str = "customer_id") -> DataFrame:
     """Orders per (key, product_type); a NULL type counts zero."""
-    if "n" not in groups.columns:
-        return groups.groupBy(key, "product_type").agg(F.count("product_type").alias("q_products"))
-    return groups.groupBy(key, "product_type").agg(
+    return _with_products(groups, wh).groupBy(key, "product_type").agg(
         F.coalesce(F.sum(F.when(F.col("product_type").isNotNull(), F.col("n"))), F.lit(0))
         .cast("bigint").alias("q_products")
     )
 
 
+def _craftsman_counts(groups: DataFrame, wh: Warehouse) -> DataFrame:
+    """Orders per (customer, known craftsman); the product is not checked."""
+    counts = groups.groupBy("customer_id", "craftsman_id").agg(F.sum("n").cast("bigint").alias("q_craftsman"))
+    return known_only(counts, wh.d_craftsman, "craftsman_id")
+
+
 def _customer_attributes(wh: Warehouse) -> DataFrame:
     return wh.d_customer.select(*CUSTOMER_COLUMNS, F.col("load_dttm").alias("customers_load_dttm"))
 
 
+def _customer_months(groups: DataFrame, wh: Warehouse, fee_rate: Decimal) -> DataFrame:
+    monthly = _monthly(groups, wh, "customer_id", fee_rate)
+    return monthly.join(_customer_attributes(wh), "customer_id").select(*MONTHLY_COLUMNS)
+
+
 def customer_monthly_metrics(
     wh: Warehouse, keys: DataFrame | None = None, fee_rate: Decimal = FEE_RATE
 ) -> DataFrame:
     """Spend, fee, status counts and median completion days per customer and creation month."""
-    groups = order_groups(wh, "customer_id", keys)
-    monthly = (
-        groups.groupBy("customer_id", "month")
-        .agg(*_measures(groups, fee_rate))
-        .withColumn("report_period", format_month("month"))
-    )
-    return monthly.join(_customer_attributes(wh), "customer_id").select(*MONTHLY_COLUMNS)
+    return _customer_months(order_groups(wh, keys), wh, fee_rate)
 
 
 def order_metrics(
     wh: Warehouse, keys: DataFrame | None = None, fee_rate: Decimal = FEE_RATE
 ) -> DataFrame:
     """The report measures per single order, the grain the original report query grouped by."""
-    per_order = report_orders(wh, keys).select(
+    per_order = restrict_to_keys(product_orders(wh), keys).select(
         "order_id",
         "customer_id",
         *single_order_measures(rate=fee_rate),
@@ -153,54 +155,28 @@ def order_metrics(
     return per_order.join(_customer_attributes(wh), "customer_id").select(*ORDER_METRIC_COLUMNS)
 
 
-def _known(df: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    """Rows whose key has a dimension row; applied to grouped rows, not to raw orders."""
-    return df.join(dim.select(key), key, "left_semi")
-
-
-def craftsman_counts(wh: Warehouse, keys: DataFrame | None = None) -> DataFrame:
-    """Orders per (customer, craftsman) for known customers and craftsmen; the product is not checked.
-
-    Counting comes first, so the existence checks run on one row per pair.
-    """
-    fact = restrict_to_keys(wh.f_order.select("customer_id", "craftsman_id"), keys)
-    counts = fact.groupBy("customer_id", "craftsman_id").agg(F.count(F.lit(1)).alias("q_craftsman"))
-    return _known(_known(counts, wh.d_customer, "customer_id"), wh.d_craftsman, "craftsman_id")
-
-
-def customer_category_counts(wh: Warehouse, keys: DataFrame | None = None) -> DataFrame:
-    """Report orders per (known customer, product_type)."""
-    return _known(weighted_category_counts(order_groups(wh, "customer_id", keys)), wh.d_customer, "customer_id")
-
-
-def rank_customer_categories(wh: Warehouse, keys: DataFrame | None = None) -> DataFrame:
+def rank_customer_categories(
+    wh: Warehouse, keys: DataFrame | None = None, groups: DataFrame | None = None
+) -> DataFrame:
     """Every product category of each customer ranked by all-time order count."""
+    counts = _category_counts(order_groups(wh, keys) if groups is None else groups, wh)
     ranked = rank_by_count(
-        customer_category_counts(wh, keys), "customer_id", "q_products", "top_product"
+        known_only(counts, wh.d_customer, "customer_id"), "customer_id", "q_products", "top_product"
     )
     return ranked.select("customer_id", "top_product", "product_type", "q_products")
 
 
-def rank_customer_craftsmen(wh: Warehouse, keys: DataFrame | None = None) -> DataFrame:
+def rank_customer_craftsmen(
+    wh: Warehouse, keys: DataFrame | None = None, groups: DataFrame | None = None
+) -> DataFrame:
     """Every craftsman of each customer ranked by all-time order count."""
-    ranked = rank_by_count(craftsman_counts(wh, keys), "customer_id", "q_craftsman", "top_craftsman")
+    counts = _craftsman_counts(order_groups(wh, keys) if groups is None else groups, wh)
+    ranked = rank_by_count(
+        known_only(counts, wh.d_customer, "customer_id"), "customer_id", "q_craftsman", "top_craftsman"
+    )
     return ranked.select("customer_id", "top_craftsman", "craftsman_id", "q_craftsman")
 
 
-def customer_favourites(
-    wh: Warehouse, keys: DataFrame | None = None, ties: str = TIES_FIRST
-) -> tuple[DataFrame, DataFrame]:
-    """(customer_id, top_product_category) and (customer_id, top_craftsman_id)."""
-    category = top_per_group(
-        weighted_category_counts(order_groups(wh, "customer_id", keys)),
-        "customer_id", "product_type", "q_products", ties,
-    ).withColumnRenamed("product_type", "top_product_category")
-    craftsman = top_per_group(
-        craftsman_counts(wh, keys), "customer_id", "craftsman_id", "q_craftsman", ties
-    ).withColumnRenamed("craftsman_id", "top_craftsman_id")
-    return category, craftsman
-
-
 def customer_report(
     wh: Warehouse,
     keys: DataFrame | None = None,
@@ -213,8 +189,14 @@ def customer_report(
     rows. ``ties='first'`` breaks ties by the smallest value and is
     deterministic; ``ties='all'`` keeps one row per tied combination.
     """
-    monthly = customer_monthly_metrics(wh, keys, fee_rate)
-    category, craftsman = customer_favourites(wh, keys, ties)
+    groups = order_groups(wh, keys)
+    monthly = _customer_months(groups, wh, fee_rate)
+    category = top_per_group(
+        _category_counts(groups, wh), "customer_id", "product_type", "q_products", ties
+    ).withColumnRenamed("product_type", "top_product_category")
+    craftsman = top_per_group(
+        _craftsman_counts(groups, wh), "customer_id", "craftsman_id", "q_craftsman", ties
+    ).withColumnRenamed("craftsman_id", "top_craftsman_id")
     return (
         monthly.join(category, "customer_id")
         .join(craftsman, "customer_id")
@@ -223,24 +205,30 @@ def customer_report(
 
 
 def customer_report_expanded(
-    wh: Warehouse, keys: DataFrame | None = None, fee_rate: Decimal = FEE_RATE
+    wh: Warehouse, keys: DataFrame | None = None, fee_rate: Decimal = FEE_RATE, slices: int = 16
 ) -> DataFrame:
     """The report exactly as the original query joins it, without picking favourites.
 
     Every order of a customer is paired with every ranked category and every
-    ranked craftsman of that customer. The (category, craftsman) pairs of a
-    customer are formed first, which is small per customer, and then joined to
-    the orders; a customer with very many orders is one skewed join key, which
-    adaptive execution splits over several tasks on the order side.
+    ranked craftsman of that customer. Each customer's orders are cut into
+    ``slices`` by a hash of the order id and its (category, craftsman) pairs
+    are repeated for each slice, so a very large customer's result is made by
+    several tasks.
     """
-    categories = rank_customer_categories(wh, keys).select(
+    groups = order_groups(wh, keys)
+    categories = rank_customer_categories(wh, groups=groups).select(
         "customer_id", F.col("product_type").alias("top_product_category")
     )
-    craftsmen = rank_customer_craftsmen(wh, keys).select(
+    craftsmen = rank_customer_craftsmen(wh, groups=groups).select(
         "customer_id", F.col("craftsman_id").alias("top_craftsman_id")
     )
-    pairs = categories.join(craftsmen, "customer_id")
-    return order_metrics(wh, keys, fee_rate).join(pairs, "customer_id").select(*EXPANDED_COLUMNS)
+    pairs = categories.join(craftsmen, "customer_id").withColumn(
+        "_slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))
+    )
+    orders = order_metrics(wh, keys, fee_rate).withColumn(
+        "_slice", F.pmod(F.xxhash64("order_id"), F.lit(slices)).cast("int")
+    )
+    return orders.join(pairs, ["customer_id", "_slice"]).select(*EXPANDED_COLUMNS)
 
 
 def craftsman_report(
@@ -251,14 +239,10 @@ def craftsman_report(
     Orders need a known craftsman and product; the customer is not checked.
     The plan has the same pre-aggregated shape as the customer report.
     """
-    groups = order_groups(wh, "craftsman_id", keys)
-    monthly = (
-        groups.groupBy("craftsman_id", "month")
-        .agg(*_measures(groups, fee_rate))
-        .withColumn("report_period", format_month("month"))
-    )
+    groups = order_groups(wh, keys, "craftsman_id")
+    monthly = _monthly(groups, wh, "craftsman_id", fee_rate)
     top = top_per_group(
-        weighted_category_counts(groups, "craftsman_id"), "craftsman_id", "product_type", "q_products"
+        _category_counts(groups, wh, "craftsman_id"), "craftsman_id", "product_type", "q_products"
     ).withColumnRenamed("product_type", "top_product_category")
     attributes = wh.d_craftsman.select(
         *CRAFTSMAN_COLUMNS, F.col("load_dttm").alias("craftsman_load_dttm")

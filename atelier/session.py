@@ -82,3 +82,14 @@ def checkpointed(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written(df, name: str):
+    """``df`` written once as Parquet below the shared folder, and read back.
+
+    For a result that several later steps read: it is computed once, its
+    columns are still pruned by each reader, and it outlives lost executors.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -3,7 +3,9 @@
 import re
 from datetime import datetime
 
-from atelier.plans import analytics, refresh, report
+import pytest
+
+from atelier.plans import analytics, approximate, refresh, report
 from atelier.schemas import LOAD_LOG_SCHEMA
 from atelier.sources.tables import read_warehouse
 
@@ -12,27 +14,43 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_report_prunes_columns_and_stays_in_the_jvm(spark, sf_small):
+@pytest.fixture
+def no_broadcast(spark):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+@pytest.mark.parametrize("with_keys", [False, True])
+def test_reports_scan_the_fact_once_and_group_it_before_any_join(spark, sf_small, no_broadcast, with_keys):
+    wh = read_warehouse(spark, sf_small)
+    keys = wh.d_customer.select("customer_id") if with_keys else None
+    text = plan_text(report.count_orders(wh, keys))
+    assert text.count("f_order.parquet") == 1 and "load_dttm" not in text
+    assert "partial_count" in text
+    assert ("SortMergeJoin" in text) == with_keys
+    if with_keys:
+        assert "HashAggregate" in text[text.index("SortMergeJoin"):]
+    # everything after that reads the counts, not the fact
+    assert "f_order.parquet" not in plan_text(report.customer_report(wh, keys))
+
+
+def test_report_stays_in_the_jvm(spark, sf_small):
     text = plan_text(report.customer_report(read_warehouse(spark, sf_small)))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
-    # every scan of the fact reads only the columns it needs; load times are never read
-    fact_scans = [s for s in re.findall(r"ReadSchema: struct<([^>]*)>", text) if "order_created_date" in s]
-    assert fact_scans and all("load_dttm" not in s for s in fact_scans)
     # the measures, the exact median included, combine on the map side before the shuffle
     assert "partial_percentile" in text and "partial_sum" in text
 
 
-def test_shuffle_plan_pre_aggregates_before_the_product_join(spark, sf_small):
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        text = plan_text(report.customer_monthly_metrics(read_warehouse(spark, sf_small)))
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-    assert "SortMergeJoin" in text
-    # an aggregate keyed by product sits below the join with the product dimension
-    join_at = text.index("SortMergeJoin")
-    assert re.search(r"HashAggregate\(keys=\[[^\]]*product_id", text[join_at:])
+@pytest.mark.parametrize("build", [
+    analytics.monthly_platform_revenue, analytics.customer_lifetime_summary, analytics.top_products_by_orders,
+    analytics.new_vs_returning_customers_monthly, approximate.approx_median_completion_days,
+])
+def test_orders_are_grouped_before_keys_are_checked(spark, sf_small, no_broadcast, build):
+    text = plan_text(build(read_warehouse(spark, sf_small)))
+    check = text[re.search(r"SortMergeJoin [^\n]*LeftSemi", text).start():]
+    assert "Aggregate" in check[:check.index("f_order.parquet")]
 
 
 def test_refresh_delta_scans_the_fact_once(spark, sf_small):

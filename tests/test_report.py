@@ -98,7 +98,12 @@ def test_report_columns_and_types(wh):
 def test_order_grain_and_expansion(wh):
     assert report.order_metrics(wh).count() == 6
     # 4 orders x 2 categories x 2 craftsmen for customer 1, 2 x 2 x 1 for customer 2
-    assert report.customer_report_expanded(wh).count() == 20
+    rows = report.customer_report_expanded(wh).collect()
+    got = sorted((r["order_id"], r["top_product_category"] or "", r["top_craftsman_id"], r["sum_paid"]) for r in rows)
+    price = {1: 100, 2: 50, 3: 100, 4: 50, 5: 30, 6: 50}
+    want = [(o, t, c, price[o]) for o in (1, 2, 3, 4) for t in ("clothes", "toys") for c in (100, 101)]
+    want += [(o, t, 101, price[o]) for o in (5, 6) for t in ("", "toys")]
+    assert got == want and len(rows) == 20
 
 
 def test_ranks_share_ties(wh):
