@@ -31,7 +31,7 @@ from atelier.plans import (
     warehouse,
 )
 from atelier.schemas import SOURCE_TABLES, WAREHOUSE_TABLES
-from atelier.session import run_dir
+from atelier.session import run_dir, written
 from atelier.sources.store import TableStore
 from atelier.sources.tables import Warehouse, read_sources, read_table, read_warehouse
 
@@ -58,6 +58,11 @@ def _staged(spark: SparkSession, base_dir: str) -> DataFrame:
     return consolidation.consolidate_sources(read_sources(spark, base_dir))
 
 
+def _written_staged(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The staged orders, written once for a job that reads them for several outputs."""
+    return written(_staged(spark, base_dir), "staged-orders")
+
+
 # -- customer report ---------------------------------------------------------
 
 def customer_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -165,7 +170,7 @@ def consolidation_reconciliation(spark: SparkSession, base_dir: str) -> DataFram
 
 def validate_staged_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Staged rows failing a rule; writes them to a quarantine table beside the passing rows."""
-    quarantine, passed = consolidation.validate_staged_orders(_staged(spark, base_dir))
+    quarantine, passed = consolidation.validate_staged_orders(_written_staged(spark, base_dir))
     tables = {"staged_orders_quarantine": quarantine, "staged_orders_valid": passed}
     return _publish_one(spark, "validate_staged_orders", tables, "staged_orders_quarantine")
 
@@ -175,7 +180,7 @@ def validate_staged_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 def _merge_dimension_job(spark: SparkSession, base_dir: str, party: str, load_ts: datetime) -> DataFrame:
     spec = warehouse.DIMENSIONS[party]
     merged = warehouse.merge_dimension(
-        read_table(spark, base_dir, spec.table), _staged(spark, base_dir), spec, load_ts
+        read_table(spark, base_dir, spec.table), _written_staged(spark, base_dir), spec, load_ts
     )
     tables = {spec.table: merged.dimension, f"{spec.table}_quarantine": merged.quarantine}
     return _publish_one(spark, f"merge_{spec.table}", tables, spec.table)
@@ -196,6 +201,32 @@ def merge_product_dim(spark: SparkSession, base_dir: str, load_ts: datetime = NI
     return _merge_dimension_job(spark, base_dir, "product", load_ts)
 
 
+def merge_product_price_history(
+    spark: SparkSession, base_dir: str, load_ts: datetime = NIGHTLY_LOAD_TS
+) -> DataFrame:
+    """The price history after a load, published together with the merged product dimension."""
+    store = new_store(spark, "merge_product_price_history")
+    merged = warehouse.merge_dimension(
+        read_table(spark, base_dir, "d_product"), _written_staged(spark, base_dir), warehouse.PRODUCT_DIM, load_ts
+    )
+    products = store.write_version("d_product", merged.dimension)
+    history = warehouse.merge_price_history(
+        read_table(spark, base_dir, "d_product_price"), spark.read.parquet(products), load_ts
+    )
+    store.publish({"d_product": products, "d_product_quarantine": merged.quarantine, "d_product_price": history})
+    return store.read("d_product_price")
+
+
+def merge_duplicate_customers(
+    spark: SparkSession, base_dir: str, load_ts: datetime = NIGHTLY_LOAD_TS
+) -> DataFrame:
+    """The order fact after customers stored several times are merged; publishes it with the customers."""
+    fact, customers = warehouse.merge_duplicate_customers(
+        read_table(spark, base_dir, "f_order"), read_table(spark, base_dir, "d_customer"), load_ts
+    )
+    return _publish_one(spark, "merge_duplicate_customers", {"f_order": fact, "d_customer": customers}, "f_order")
+
+
 def _resolved(spark: SparkSession, base_dir: str, load_ts: datetime) -> DataFrame:
     store = new_store(spark, "resolve_fact_keys")
     folders = write_resolved_orders(store, read_warehouse(spark, base_dir), _staged(spark, base_dir), load_ts)
@@ -222,6 +253,16 @@ def classify_staged_orders(spark: SparkSession, base_dir: str, load_ts: datetime
     )
 
 
+def staged_order_lineage(spark: SparkSession, base_dir: str, load_ts: datetime = NIGHTLY_LOAD_TS) -> DataFrame:
+    """Each staged row with the sources that delivered it and what the fact merge does with its order."""
+    delivered = written(consolidation.delivered_rows(read_sources(spark, base_dir)), "delivered-rows")
+    wh = read_warehouse(spark, base_dir)
+    folders = write_resolved_orders(
+        new_store(spark, "staged_order_lineage"), wh, delivered.drop("sources"), load_ts
+    )
+    return warehouse.staged_order_lineage(delivered, wh.f_order, spark.read.parquet(folders["resolved_orders"]))
+
+
 def update_customer_attributes(
     spark: SparkSession, base_dir: str, load_ts: datetime = NIGHTLY_LOAD_TS
 ) -> DataFrame:
@@ -403,8 +444,10 @@ def completion_time_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def spend_at_order_time_price(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Spend per customer and month, separating orders whose historic price is unknown."""
-    return analytics.spend_at_order_time_price(read_warehouse(spark, base_dir))
+    """Spend per customer and month at the price valid when each order was placed."""
+    return analytics.spend_at_order_time_price(
+        read_warehouse(spark, base_dir), read_table(spark, base_dir, "d_product_price")
+    )
 
 
 def approx_median_completion_days(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -103,6 +103,21 @@ def consolidate_sources(src: Sources) -> DataFrame:
     return union_distinct(list(conformed_sources(src).values()))
 
 
+def delivered_rows(src: Sources) -> DataFrame:
+    """The consolidated rows with ``sources``, the names of the sources that hold each, e.g. ``external+source1``."""
+    tagged = reduce(DataFrame.unionByName, [
+        df.withColumn("_source", F.lit(name)) for name, df in conformed_sources(src).items()
+    ])
+    names = sorted(SOURCE_NAMES)
+    flags = tagged.groupBy(*STAGED_COLUMNS).agg(
+        *[F.bool_or(F.col("_source") == name).alias(f"_{name}") for name in names]
+    )
+    return flags.select(
+        *STAGED_COLUMNS,
+        F.concat_ws("+", *[F.when(F.col(f"_{name}"), F.lit(name)) for name in names]).alias("sources"),
+    )
+
+
 def _lost(driving: DataFrame, lookup: DataFrame, keys: list[str], source: str, lost_on: str) -> DataFrame:
     condition = reduce(
         lambda a, b: a & b, [driving[k] == lookup[k] for k in keys]

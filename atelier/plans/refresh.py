@@ -20,9 +20,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from atelier.session import checkpointed
-
 from atelier.functions.measures import latest_of, timestamp_literal
+from atelier.operators.upsert import insert_rows
 from atelier.plans.report import craftsman_report, customer_report
 from atelier.schemas import (
     CRAFTSMAN_REPORT_SCHEMA,
@@ -31,6 +30,8 @@ from atelier.schemas import (
     MEASURE_COLUMNS,
     REPORT_SCHEMA,
 )
+from atelier.session import checkpointed, written
+from atelier.sources.store import BY_HASH, bucket_of
 from atelier.sources.tables import Warehouse
 
 # Watermark of an empty load log: older than any load.
@@ -127,7 +128,8 @@ def advance_watermark(
     """The load log plus a row for the delta's latest load time, with the next id.
 
     With an empty delta the log stays as it is (``on_empty='keep'``), or gains
-    the current time (``'now'``).
+    the current time (``'now'``). Further columns of the log are NULL in the
+    new row.
     """
     latest = delta.agg(F.max("load_dttm").alias("load_dttm"))
     if on_empty == ON_EMPTY_NOW:
@@ -139,7 +141,7 @@ def advance_watermark(
     new_row = latest.where(F.col("load_dttm").isNotNull()).select(
         next_id.cast("bigint").alias("id"), F.col("load_dttm").cast("timestamp_ntz")
     )
-    return load_log.select("id", "load_dttm").unionByName(new_row)
+    return insert_rows(load_log, new_row)
 
 
 @dataclass(frozen=True)
@@ -200,12 +202,22 @@ def mart_customer_delta(
 
 
 def incremental_craftsman_refresh(
-    wh: Warehouse, mart: DataFrame, load_log: DataFrame, on_empty: str = ON_EMPTY_KEEP
+    wh: Warehouse,
+    mart: DataFrame,
+    load_log: DataFrame,
+    extra_keys: DataFrame | None = None,
+    on_empty: str = ON_EMPTY_KEEP,
 ) -> Refresh:
-    """Refresh the craftsman report: recompute craftsmen whose orders or rows changed."""
+    """Refresh the craftsman report: recompute craftsmen whose orders or rows changed.
+
+    ``extra_keys`` adds craftsmen who lost an order to another one.
+    """
     watermark = watermark_value(load_log)
     delta = checkpointed(warehouse_delta(wh, mart, watermark, key="craftsman_id"))
-    changed = delta.where(F.col("craftsman_id").isNotNull()).select("craftsman_id").distinct()
+    changed = delta.select("craftsman_id")
+    if extra_keys is not None:
+        changed = changed.unionByName(extra_keys.select("craftsman_id"))
+    changed = changed.where(F.col("craftsman_id").isNotNull()).distinct()
     rows = craftsman_report(wh, keys=changed)
     new_mart = apply_updates(mart, rows, changed, key="craftsman_id")
     new_log = advance_watermark(load_log, delta, on_empty)
@@ -221,6 +233,8 @@ def incremental_craftsman_refresh(
 CUSTOMER_MART = "customer_report"
 CRAFTSMAN_MART = "craftsman_report"
 LOAD_LOG = "load_dates_external_source"
+# Each report has its own log: one report's refresh must not move another one's watermark.
+LOAD_LOGS = {CUSTOMER_MART: LOAD_LOG, CRAFTSMAN_MART: "load_dates_craftsman_report"}
 MART_KEYS = {CUSTOMER_MART: "customer_id", CRAFTSMAN_MART: "craftsman_id"}
 # Hash buckets of a published report; a refresh rewrites only the buckets of changed keys.
 # Size them so one bucket holds roughly 128 MB to 1 GB of report rows.
@@ -228,11 +242,11 @@ REPORT_BUCKETS = 16
 
 
 def publish_report(store, mart_name: str, mart: DataFrame, buckets: int = REPORT_BUCKETS,
-                   load_log: DataFrame | None = None) -> None:
+                   load_log: DataFrame | None = None, by: str = BY_HASH) -> None:
     """Publish a whole report as a bucketed table (with its load log, if given)."""
-    tables = {mart_name: store.write_bucketed(mart_name, mart, MART_KEYS[mart_name], buckets)}
+    tables = {mart_name: store.write_bucketed(mart_name, mart, MART_KEYS[mart_name], buckets, by)}
     if load_log is not None:
-        tables[LOAD_LOG] = load_log
+        tables[LOAD_LOGS[mart_name]] = load_log
     store.publish(tables)
 
 
@@ -250,11 +264,12 @@ def prepare_refresh(store, wh: Warehouse, mart_name: str = CUSTOMER_MART,
     """
     schema = REPORT_SCHEMA if mart_name == CUSTOMER_MART else CRAFTSMAN_REPORT_SCHEMA
     mart = _published_or_empty(store, mart_name, schema)
-    log = _published_or_empty(store, LOAD_LOG, LOAD_LOG_SCHEMA)
+    log_name = LOAD_LOGS[mart_name]
+    log = store.read(log_name) if store.has(log_name) else store.spark.createDataFrame([], LOAD_LOG_SCHEMA)
     if mart_name == CUSTOMER_MART:
         result = incremental_refresh(wh, mart, log, extra_keys)
     else:
-        result = incremental_craftsman_refresh(wh, mart, log)
+        result = incremental_craftsman_refresh(wh, mart, log, extra_keys)
     if result.delta.isEmpty():
         return None
     if isinstance(store.tables().get(mart_name), dict):
@@ -262,8 +277,8 @@ def prepare_refresh(store, wh: Warehouse, mart_name: str = CUSTOMER_MART,
         rows = result.rows.join(changed, MART_KEYS[mart_name], "left_semi")
         new_mart = store.replace_keys(mart_name, rows, changed, schema)
     else:
-        new_mart = store.write_version(mart_name, result.mart)
-    return {mart_name: new_mart, LOAD_LOG: store.write_version(LOAD_LOG, result.load_log)}
+        new_mart = store.write_bucketed(mart_name, result.mart, MART_KEYS[mart_name], REPORT_BUCKETS)
+    return {mart_name: new_mart, log_name: store.write_version(log_name, result.load_log)}
 
 
 def refresh_published_report(store, wh: Warehouse, mart_name: str = CUSTOMER_MART,
@@ -278,3 +293,52 @@ def refresh_published_report(store, wh: Warehouse, mart_name: str = CUSTOMER_MAR
     if folders is not None:
         store.publish(folders)
     return store.read(mart_name)
+
+
+def refresh_changed_buckets(store, wh: Warehouse) -> DataFrame:
+    """Refresh the published customer report, rewriting only buckets whose rows really change.
+
+    A customer with newly loaded data may keep exactly the same report rows.
+    So the recomputed rows are first compared with the stored ones, and only
+    customers with a difference are replaced. Report and load log are published
+    together. Returns one row per rewritten bucket: ``bucket``, ``n_updated``
+    (customers in both versions), ``n_inserted`` (customers in the new one
+    only), ``n_rows_before`` and ``n_rows_after``.
+    """
+    mart = store.read(CUSTOMER_MART, REPORT_SCHEMA)
+    log_name = LOAD_LOGS[CUSTOMER_MART]
+    result = incremental_refresh(wh, mart, store.read(log_name))
+    columns = REPORT_SCHEMA.fieldNames()
+    recomputed = written(result.rows, "recomputed-rows")
+    stored = mart.join(result.changed, "customer_id", "left_semi")
+    one = F.lit(1).cast("bigint")
+    versions = stored.select(*columns, one.alias("old"), (one - 1).alias("new")).unionByName(
+        recomputed.select(*columns, (one - 1).alias("old"), one.alias("new"))
+    )
+    rows = versions.groupBy(*columns).agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+    customers = rows.groupBy("customer_id").agg(
+        F.sum("old").alias("old"), F.sum("new").alias("new"),
+        F.bool_or(F.col("old") != F.col("new")).alias("differs"),
+    )
+    changed = written(customers.where("differs").drop("differs"), "changed-customers")
+
+    entry = store.tables()[CUSTOMER_MART]
+    bucket = bucket_of("customer_id", entry["buckets"], entry["by"]).cast("bigint").alias("bucket")
+    changes = changed.groupBy(bucket).agg(
+        F.count_if((F.col("old") > 0) & (F.col("new") > 0)).alias("n_updated"),
+        F.count_if(F.col("old") == 0).alias("n_inserted"),
+        F.sum(F.col("new") - F.col("old")).alias("_growth"),
+    )
+    before = mart.groupBy(bucket).agg(F.count(F.lit(1)).alias("_before"))
+    summary = written(changes.join(before, "bucket", "left").select(
+        "bucket", "n_updated", "n_inserted",
+        F.coalesce("_before", F.lit(0)).cast("bigint").alias("n_rows_before"),
+        (F.coalesce("_before", F.lit(0)) + F.col("_growth")).cast("bigint").alias("n_rows_after"),
+    ), "changed-buckets")
+
+    new_rows = recomputed.join(changed.select("customer_id"), "customer_id", "left_semi")
+    tables = {log_name: store.write_version(log_name, result.load_log)}
+    if not changed.isEmpty():
+        tables[CUSTOMER_MART] = store.replace_keys(CUSTOMER_MART, new_rows, changed, REPORT_SCHEMA)
+    store.publish(tables)
+    return summary

@@ -11,15 +11,17 @@ largest one, in key order. The fact is upserted on ``order_id`` the same way.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from atelier.functions.measures import timestamp_literal
+from atelier.functions.measures import date_literal, timestamp_literal
+from atelier.functions.text import normalise_name
 from atelier.operators.surrogate import assign_sequential_ids
 from atelier.operators.upsert import single_version, unmatched, update_matched
 from atelier.schemas import FACT_COLUMNS
+from atelier.session import checkpointed
 from atelier.sources.tables import Warehouse
 
 
@@ -48,6 +50,9 @@ PRODUCT_DIM = DimensionSpec(
 DIMENSIONS = {"customer": CUSTOMER_DIM, "craftsman": CRAFTSMAN_DIM, "product": PRODUCT_DIM}
 ORDER_VALUES = [c for c in FACT_COLUMNS if c not in ("order_id", "load_dttm")]
 
+# Start of a product's first price period.
+FIRST_DAY = date(1900, 1, 1)
+
 
 @dataclass(frozen=True)
 class DimensionMerge:
@@ -158,6 +163,79 @@ def classify_staged_orders(fact: DataFrame, fact_rows: DataFrame) -> DataFrame:
     return joined.select("order_id", kind.alias("change_kind"))
 
 
+def staged_order_lineage(delivered: DataFrame, fact: DataFrame, fact_rows: DataFrame) -> DataFrame:
+    """Staged rows with what the fact merge does with their order.
+
+    ``outcome`` is 'quarantined' for an order id with several resolved
+    versions, 'kept' when the fact already holds the same values, and 'taken'
+    when the order is inserted or replaced.
+    """
+    kinds = classify_staged_orders(fact, fact_rows)
+    outcome = (
+        F.when(F.col("change_kind") == "conflict", "quarantined")
+        .when(F.col("change_kind") == "unchanged", "kept")
+        .otherwise("taken")
+    )
+    return delivered.join(kinds, "order_id", "left").select(*delivered.columns, outcome.alias("outcome"))
+
+
+def merge_price_history(history: DataFrame, products: DataFrame, load_ts: datetime) -> DataFrame:
+    """The price history after a load: changed prices close their open period and open a new one.
+
+    A period is open while ``valid_to`` is NULL. A product whose open period
+    has the current price (NULL equals NULL) keeps its periods. A product
+    without any period gets one that starts in 1900. Running it again changes
+    nothing.
+    """
+    today = date_literal(load_ts.date())
+    current = products.select("product_id", F.col("product_price").alias("_price"))
+    state = history.join(current, "product_id").groupBy("product_id").agg(
+        F.bool_or(F.col("valid_to").isNull() & F.col("product_price").eqNullSafe(F.col("_price"))).alias("_current")
+    )
+    changed = checkpointed(
+        current.join(state, "product_id", "left").where(~F.coalesce("_current", F.lit(False)))
+    )
+    closing = F.col("_changed").isNotNull() & F.col("valid_to").isNull()
+    kept = history.join(
+        changed.select("product_id", F.lit(True).alias("_changed")), "product_id", "left"
+    ).select(
+        "price_id", "product_id", "product_price", "valid_from",
+        F.when(closing, today).otherwise(F.col("valid_to")).alias("valid_to"),
+        F.when(closing, timestamp_literal(load_ts)).otherwise(F.col("load_dttm")).alias("load_dttm"),
+    )
+    largest = history.agg(F.max("price_id")).first()[0] or 0
+    opened = assign_sequential_ids(changed, [F.col("product_id").asc()], "price_id", largest).select(
+        "price_id", "product_id", F.col("_price").alias("product_price"),
+        F.when(F.col("_current").isNull(), date_literal(FIRST_DAY)).otherwise(today).alias("valid_from"),
+        F.lit(None).cast("date").alias("valid_to"), timestamp_literal(load_ts).alias("load_dttm"),
+    )
+    return kept.unionByName(opened)
+
+
+def merge_duplicate_customers(
+    fact: DataFrame, customers: DataFrame, load_ts: datetime
+) -> tuple[DataFrame, DataFrame]:
+    """(fact, customers) with each person's spelling variants merged into the smallest customer id.
+
+    Two customers are the same person when name and e-mail are equal after
+    Unicode NFC, trimming and lower-casing; a NULL in either never matches.
+    Orders that move to the kept id are restamped, all others stay as they are.
+    """
+    person = customers.select(
+        "customer_id", normalise_name("customer_name").alias("_name"), normalise_name("customer_email").alias("_email")
+    ).where(F.col("_name").isNotNull() & F.col("_email").isNotNull())
+    kept = person.groupBy("_name", "_email").agg(F.min("customer_id").alias("_kept"))
+    moved = checkpointed(
+        person.join(kept, ["_name", "_email"]).where(F.col("customer_id") != F.col("_kept"))
+        .select("customer_id", "_kept")
+    )
+    stamp = F.when(F.col("_kept").isNotNull(), timestamp_literal(load_ts)).otherwise(F.col("load_dttm"))
+    new_fact = fact.join(moved, "customer_id", "left").withColumn("load_dttm", stamp).withColumn(
+        "customer_id", F.coalesce("_kept", "customer_id")
+    ).select(*fact.columns)
+    return new_fact, customers.join(moved, "customer_id", "left_anti").select(*customers.columns)
+
+
 @dataclass(frozen=True)
 class WarehouseLoad:
     warehouse: Warehouse
@@ -206,8 +284,7 @@ def price_restatement(staged: DataFrame, d_product: DataFrame, f_order: DataFram
         F.col("d.product_price").alias("old_price"),
         F.col("s.new_price").alias("new_price"),
     )
-    orders = f_order.select("product_id").join(changed.select("product_id"), "product_id", "left_semi") \
-        .groupBy("product_id").agg(F.count(F.lit(1)).alias("n_orders"))
+    orders = f_order.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_orders"))
     result = changed.join(orders, "product_id", "left").withColumn(
         "n_orders", F.coalesce(F.col("n_orders"), F.lit(0)).cast("bigint")
     )

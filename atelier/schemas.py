@@ -47,6 +47,9 @@ _TYPES = {
     "customer_email": T.StringType(),
     "load_dttm": T.TimestampNTZType(),
     "id": T.LongType(),
+    "price_id": T.LongType(),
+    "valid_from": T.DateType(),
+    "valid_to": T.DateType(),
 }
 
 
@@ -74,6 +77,7 @@ TABLE_COLUMNS: dict[str, list[str]] = {
     "d_customer": CUSTOMER_COLUMNS + ["load_dttm"],
     "d_craftsman": CRAFTSMAN_COLUMNS + ["load_dttm"],
     "d_product": PRODUCT_COLUMNS + ["load_dttm"],
+    "d_product_price": ["price_id", "product_id", "product_price", "valid_from", "valid_to", "load_dttm"],
     "f_order": FACT_COLUMNS,
     # control table of the incremental refresh
     "load_dates_external_source": ["id", "load_dttm"],

@@ -38,9 +38,15 @@ _BUCKET = "_bucket"
 _PART = "_part"
 
 
-def bucket_of(key: str | Column, buckets: int) -> Column:
-    """The bucket of a key: a stable hash, so every writer and reader agrees."""
+BY_HASH = "hash"
+BY_REMAINDER = "remainder"
+
+
+def bucket_of(key: str | Column, buckets: int, by: str = BY_HASH) -> Column:
+    """The bucket of a key: its stable hash, or an integer key itself, modulo ``buckets``."""
     column = F.col(key) if isinstance(key, str) else key
+    if by == BY_REMAINDER:
+        return F.pmod(column, F.lit(buckets)).cast("int")
     return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")
 
 
@@ -140,11 +146,18 @@ class TableStore:
             current = [current]
         return [*current, self.write_version(name, df)]
 
-    def _write_buckets(self, name: str, df: DataFrame, key: str, buckets: int) -> dict[str, str]:
-        """Write ``df`` partitioned by bucket into a new version; return {bucket: folder}."""
+    def _write_buckets(
+        self, name: str, df: DataFrame, key: str, buckets: int, by: str = BY_HASH
+    ) -> dict[str, str]:
+        """Write ``df`` partitioned by bucket into a new version; return {bucket: folder}.
+
+        The rebalance hint gathers each bucket's rows and lets adaptive
+        execution split a bucket above the advisory partition size over
+        several tasks, one file each.
+        """
         stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
         folder = f"{self.root}/{name}/v-{stamp}-{uuid.uuid4().hex[:8]}"
-        df.withColumn(_BUCKET, bucket_of(key, buckets)).repartition(_BUCKET).write.partitionBy(
+        df.withColumn(_BUCKET, bucket_of(key, buckets, by)).hint("rebalance", _BUCKET).write.partitionBy(
             _BUCKET
         ).mode("errorifexists").parquet(folder)
         written = {}
@@ -154,9 +167,13 @@ class TableStore:
                 written[part.split("=", 1)[1]] = f"{folder}/{part}"
         return written
 
-    def write_bucketed(self, name: str, df: DataFrame, key: str, buckets: int) -> dict:
-        """Write a whole bucketed table as a new, unpublished version."""
-        return {"key": key, "buckets": buckets, "folders": self._write_buckets(name, df, key, buckets)}
+    def write_bucketed(self, name: str, df: DataFrame, key: str, buckets: int, by: str = BY_HASH) -> dict:
+        """Write a whole bucketed table as a new, unpublished version.
+
+        The number of buckets and their rule are kept with the table.
+        """
+        folders = self._write_buckets(name, df, key, buckets, by)
+        return {"key": key, "buckets": buckets, "by": by, "folders": folders}
 
     def replace_keys(self, name: str, rows: DataFrame, keys: DataFrame, schema: StructType) -> dict:
         """Replace every row of ``keys`` with ``rows``, rewriting only the buckets they fall in.
@@ -167,19 +184,20 @@ class TableStore:
         """
         entry = self.tables()[name]
         key, buckets, folders = entry["key"], entry["buckets"], dict(entry["folders"])
+        by = entry.get("by", BY_HASH)
         touched = sorted(
-            str(r[0]) for r in keys.select(bucket_of(key, buckets)).distinct().collect()
+            str(r[0]) for r in keys.select(bucket_of(key, buckets, by)).distinct().collect()
         )
         old = [folders[b] for b in touched if b in folders]
         kept = (
             self.spark.read.schema(schema).parquet(*old).join(keys.select(key), key, "left_anti")
             if old else self.spark.createDataFrame([], schema)
         )
-        written = self._write_buckets(name, kept.unionByName(rows.select(*schema.fieldNames())), key, buckets)
+        written = self._write_buckets(name, kept.unionByName(rows.select(*schema.fieldNames())), key, buckets, by)
         for b in touched:
             folders.pop(b, None)
         folders.update(written)
-        return {"key": key, "buckets": buckets, "folders": folders}
+        return {**entry, "folders": folders}
 
     def read_buckets(self, name: str, buckets: list[int], schema: StructType) -> DataFrame:
         """Rows of some buckets of a published bucketed table; other folders are not read."""

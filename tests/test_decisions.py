@@ -85,15 +85,21 @@ def test_conflicting_order_versions_are_quarantined(spark):
 
 
 def test_spend_at_order_time_price_by_brute_force(spark):
-    loaded = datetime(2022, 1, 15)
-    products = [(p[0], p[1], p[2], p[3], p[4], loaded) for p in PRODUCTS]
-    wh = make_warehouse(spark).replace(d_product=spark.createDataFrame(products, SCHEMAS["d_product"]))
-    got = {(r["customer_id"], r["report_period"]): r for r in analytics.spend_at_order_time_price(wh).collect()}
-    price = {p[0]: p[4] for p in PRODUCTS}
+    change = date(2022, 1, 20)
+    periods = [
+        (1, 10, Decimal("80.00"), date(1900, 1, 1), change, T1), (2, 10, Decimal("100.00"), change, None, T1),
+        (3, 11, Decimal("45.00"), date(1900, 1, 1), change, T1), (4, 11, None, change, None, T1),
+        (5, 12, Decimal("30.00"), date(1900, 1, 1), None, T1),
+    ]
+    prices = spark.createDataFrame(periods, SCHEMAS["d_product_price"])
+    rows = analytics.spend_at_order_time_price(make_warehouse(spark), prices).collect()
+    got = {(r["customer_id"], r["report_period"]): r for r in rows}
+    now = {p[0]: p[4] for p in PRODUCTS}
+    assert set(got) == {(o[3], o[4].strftime("%Y-%m")) for o in ORDERS}
     for key in got:
-        orders = [o for o in ORDERS if o[3] == key[0] and o[4].strftime("%Y-%m") == key[1] and o[1] in price]
-        known = [price[o[1]] for o in orders if datetime.combine(o[4], datetime.min.time()) >= loaded]
+        orders = [o for o in ORDERS if o[3] == key[0] and o[4].strftime("%Y-%m") == key[1] and o[1] in now]
+        then = [p[2] for o in orders for p in periods
+                if p[1] == o[1] and p[3] <= o[4] and (p[4] is None or o[4] < p[4]) and p[2] is not None]
         assert got[key]["n_orders"] == len(orders)
-        assert got[key]["sum_paid_current_price"] == sum(price[o[1]] for o in orders)
-        assert got[key]["sum_paid_price_known"] == (sum(known) if known else None)
-        assert got[key]["n_orders_price_unknown"] == len(orders) - len(known)
+        assert got[key]["sum_paid_current_price"] == sum(now[o[1]] for o in orders)
+        assert got[key]["sum_paid"] == (sum(then) if then else None)

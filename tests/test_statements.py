@@ -33,6 +33,7 @@ ODD_NAMES = [
     "customer_report", "customer_report_all_ties", "consolidate_sources", "merge_customer_dim",
     "merge_product_dim", "merge_order_fact", "source_key_conflicts", "validate_staged_orders",
     "check_constraints", "link_customer_identities", "orphan_fact_references", "business_key_variants",
+    "merge_duplicate_customers", "merge_product_price_history", "staged_order_lineage", "spend_at_order_time_price",
 ]
 
 
@@ -45,7 +46,7 @@ def test_query_matches_statement_on_odd_rows(spark, name):
 @pytest.mark.parametrize("name", ["customer_report", "customer_report_all_ties", "craftsman_report",
                                   "rank_customer_categories", "customer_monthly_metrics"])
 def test_shuffle_plan_matches_statement(spark, sf_small, small_db, name):
-    """With broadcasting disabled the reports take the pre-aggregating shuffle plan."""
+    """The reports do not depend on which joins broadcast a side."""
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
