@@ -1,9 +1,16 @@
-"""Remove passages that occur elsewhere: runs of consecutive sentences, hashed and joined.
-
-From every sentence on, the shortest run of at least ``sentences`` sentences
-and ``words`` words is a span. Of the places where a span occurs the first
-stays, by document id and then by place; elsewhere its sentences are removed.
-Passages longer than a span are covered by several that overlap.
+"""Remove passages that occur elsewhere: runs of words, hashed and joined.
+
+Two kinds of runs are spans. From every sentence on, the shortest run of at
+least ``sentences`` sentences and ``words`` words is one. The others begin and
+end anywhere: of all runs of ``RUN`` words, those whose hash is the least of
+``WINDOW`` consecutive ones. Which these are depends on the words of the window
+alone, so two places that share ``RUN + WINDOW - 1`` words share a span,
+whatever stands around them.
+
+Of the places where a span occurs the first stays, by document id and then by
+place; elsewhere its words are removed. Passages longer than a span are
+covered by several that overlap. Of a text that repeats itself without a
+break, one turn stays.
 """
 
 from __future__ import annotations
@@ -16,10 +23,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atelier.llm.words import Words, find_words, run_hashes, text_bytes, text_slices
-from atelier.session import run_dir
+from atelier.session import run_dir, written
 
 #: A sentence of more words is also cut after words that their hash picks, one in eight.
 LONG_SENTENCE = 24
+#: Any 50 words that two places share hold a span. A window is shorter than a run, so the spans of a long passage leave no gap.
+RUN, WINDOW = 26, 25
 
 _STOPS = np.zeros(256, bool)
 _STOPS[[ord(c) for c in ".!?"]] = True
@@ -43,6 +52,31 @@ def find_sentences(words: Words) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(last) + 1])
 
 
+def _over_window(choose: np.ufunc, values: np.ndarray) -> np.ndarray:
+    """The least or the largest of every ``WINDOW`` consecutive values."""
+    size = 1
+    while size < WINDOW:
+        step = min(size, WINDOW - size)
+        values = choose(values[:-step], values[step:])
+        size += step
+    return values
+
+
+def find_runs(words: Words) -> np.ndarray:
+    """The first word of every run of ``RUN`` words whose hash is the least of a window within its text."""
+    n = len(words.hashes) - RUN - WINDOW + 2  # windows, also those that reach into the next text
+    if n <= 0:
+        return np.zeros(0, np.int64)
+    first = np.arange(n + WINDOW - 1)
+    hashes = run_hashes(words, first, first + RUN) | np.uint64(1)
+    least = _over_window(np.minimum, hashes)
+    text_end = np.repeat(words.first[1:], words.counts)[:n]
+    least[first[:n] + RUN + WINDOW - 1 > text_end] = 0
+    around = np.zeros(n + 2 * (WINDOW - 1), np.uint64)
+    around[WINDOW - 1: WINDOW - 1 + n] = least
+    return np.flatnonzero(_over_window(np.maximum, around) == hashes)
+
+
 def _identified(docs: DataFrame, text: str, *columns: Column) -> DataFrame:
     """Texts with the id and hash that tell documents apart; those without an id come last."""
     known = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1))
@@ -50,7 +84,7 @@ def _identified(docs: DataFrame, text: str, *columns: Column) -> DataFrame:
 
 
 def _spans(docs: DataFrame, sentences: int, words: int, text: str) -> DataFrame:
-    """(id, version, first, last, span): every span with the places of its sentences, ``last`` exclusive; written once."""
+    """(id, version, first, last, span): every span with the places of its words, ``last`` exclusive; written once."""
 
     def hash_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,33 +95,40 @@ def _spans(docs: DataFrame, sentences: int, words: int, text: str) -> DataFrame:
                 own = np.searchsorted(bounds, found.first)  # the first sentence of each text
                 first = np.arange(len(bounds) - 1)
                 last = np.maximum(first + sentences, np.searchsorted(bounds, bounds[:-1] + words))
-                text_of = np.searchsorted(own, first, "right") - 1
-                whole = last <= own[text_of + 1]
-                first, last, text_of = first[whole], last[whole], text_of[whole]
+                whole = last <= own[np.searchsorted(own, first, "right")]
+                runs = find_runs(found)
+                first = np.concatenate([bounds[first[whole]], runs])
+                last = np.concatenate([bounds[last[whole]], runs + RUN])
+                order = np.argsort(first, kind="stable")
+                first, last = first[order], last[order]
+                text_of = np.searchsorted(found.first, first, "right") - 1
                 yield pa.RecordBatch.from_pydict({
                     "id": part["id"].take(pa.array(text_of)), "version": part["version"].take(pa.array(text_of)),
-                    "first": pa.array(first - own[text_of], pa.int32()), "last": pa.array(last - own[text_of], pa.int32()),
-                    "span": run_hashes(found, bounds[first], bounds[last]).view(np.int64),
+                    "first": pa.array(first - found.first[text_of], pa.int32()), "last": pa.array(last - found.first[text_of], pa.int32()),
+                    "span": run_hashes(found, first, last).view(np.int64),
                 })
 
-    path = run_dir(docs.sparkSession, "sentence-spans")
+    path = run_dir(docs.sparkSession, "passage-spans")
     schema = "id bigint, version bigint, first int, last int, span bigint"
     _identified(docs, text).mapInArrow(hash_spans, schema).write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
 def remove_repeated_passages(docs: DataFrame, sentences: int = 3, words: int = 20, text: str = "text") -> DataFrame:
-    """Every document without the sentences of passages that occurred before.
+    """Every document without the words of passages that occurred before.
 
     Returns the columns of ``docs``, with the shortened text, in a struct
-    ``row`` (so names cannot clash), and ``n_sentences`` and ``n_removed``.
-    Texts without repeated passages stay as they are, null included. Rows that
-    repeat an id and a text are one document: neither repeats the other.
+    ``row`` (so names cannot clash), ``n_sentences``, and ``n_removed``, the
+    number of sentences that were removed or shortened. Texts without repeated
+    passages stay as they are, null included. Rows that repeat an id and a text
+    are one document: neither repeats the other.
     """
     spans = _spans(docs, sentences, words, text)
     place = F.struct("id", "version", "first")
-    firsts = spans.groupBy("span").agg(F.min(place).alias("origin"), F.max(place).alias("end")).where("origin != end")
-    repeated = spans.join(firsts.select("span", "origin"), "span").where(place != F.col("origin"))
+    several = spans.groupBy("span").agg(F.count("*").alias("n")).where("n > 1").select("span")
+    shared = written(spans.join(several, "span", "left_semi"), "shared-spans")
+    firsts = shared.groupBy("span").agg(F.min(place).alias("origin"))
+    repeated = shared.join(firsts, "span").where(place != F.col("origin"))
     covered = repeated.groupBy("id", "version").agg(F.collect_set(F.struct("first", "last")).alias("covered"))
     rows = _identified(docs, text, F.struct(*docs.columns).alias("row")).join(covered, ["id", "version"], "left")
 
@@ -100,16 +141,18 @@ def remove_repeated_passages(docs: DataFrame, sentences: int = 3, words: int = 2
                 own = np.searchsorted(bounds, found.first)
                 offsets = text_bytes(part["text"])[1]
                 texts, removed = part["text"].to_pylist(), np.zeros(len(part), np.int64)
-                starts = np.append(found.starts, len(found.data))[bounds]
                 for i in np.flatnonzero(part["covered"].is_valid()):
-                    gone = np.zeros(own[i + 1] - own[i], bool)
-                    for span in part["covered"][i].as_py():
-                        gone[span["first"]: span["last"]] = True
+                    spans = part["covered"][i].values
+                    change = np.zeros(found.counts[i] + 1, np.int64)
+                    np.add.at(change, spans.field("first").to_numpy(), 1)
+                    np.add.at(change, spans.field("last").to_numpy(), -1)
+                    gone = np.cumsum(change)[:-1] > 0
                     data = texts[i].encode()
-                    at = starts[own[i]: own[i + 1] + 1] - offsets[i]
-                    at[0], at[-1] = 0, len(data)
-                    texts[i] = b"".join(data[a:b] for a, b, g in zip(at, at[1:], gone) if not g).decode()
-                    removed[i] = gone.sum()
+                    at = np.append(found.starts[found.first[i]: found.first[i + 1]] - offsets[i], len(data))
+                    at[0] = 0
+                    edges = np.concatenate([[0], np.flatnonzero(np.diff(gone)) + 1, [len(gone)]])
+                    texts[i] = b"".join(data[at[a]: at[b]] for a, b in zip(edges, edges[1:]) if not gone[a]).decode()
+                    removed[i] = np.logical_or.reduceat(gone, bounds[own[i]: own[i + 1]] - found.first[i]).sum()
                 yield pa.RecordBatch.from_pydict({
                     "row": part["row"], "shortened": pa.array(texts, pa.string()),
                     "n_sentences": pa.array(np.diff(own), pa.int64()), "n_removed": pa.array(removed),

@@ -55,6 +55,28 @@ def test_long_passages_without_stops_are_found_inside_other_text(spark):
     assert all(60 < len(found[i].row.text.split()) < 120 for i in range(1, 5))
 
 
+def test_any_fifty_shared_words_are_found(spark):
+    """Passages that begin and end inside sentences, with short sentences or none in between, and one repeated word."""
+    rng = np.random.default_rng(10)
+    word = lambda n: [f"w{w}" for w in rng.integers(0, 10**6, n)]
+    rows, passages = [], []
+    for i in range(300):
+        passage = word(50)
+        for at in range(int(rng.integers(5, 30)), 50, int(rng.integers(18, 40))):
+            passage[at] += "."
+        passages.append(passage)
+        rows += [(2 * i + k, " ".join(word(int(rng.integers(0, 30))) + passage + word(int(rng.integers(0, 30))))) for k in (0, 1)]
+    rows += [(600, " ".join(["same"] * 90)), (601, " ".join(word(9) + ["same"] * 90))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.row.doc_id: r for r in remove_repeated_passages(docs).collect()}
+    for i, passage in enumerate(passages):
+        assert found[2 * i].row.text == rows[2 * i][1] and found[2 * i].n_removed == 0
+        own, left = rows[2 * i + 1][1].split(), found[2 * i + 1].row.text.split()
+        assert len(own) - len(left) >= 20 and found[2 * i + 1].n_removed > 0
+        assert [w for w in own if w not in passage] == [w for w in left if w not in passage]
+    assert len(found[601].row.text.split()) == 9
+
+
 def test_repeated_rows_and_empty_table(spark):
     text = "One two three four five six seven. A b c d e f g h. I j k l m n o p q."
     docs = spark.createDataFrame([(1, text), (1, text), (None, text)], "doc_id long, text string")
