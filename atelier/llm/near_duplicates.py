@@ -18,13 +18,13 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atelier.llm.minhash import SLOTS, super_minhash
 from atelier.llm.words import find_words, mix, shingles, text_slices
 from atelier.operators.components import connected_components
-from atelier.session import run_dir
+from atelier.session import run_dir, written
 
 #: A band of 3 slots; two sets of similarity 0.8 miss each other in all 20 once in two million times.
 BANDS, BAND_SLOTS = 20, 3
@@ -41,8 +41,14 @@ def _sets(texts: pa.Array, width: int) -> tuple[list[np.ndarray], np.ndarray]:
     return sets, np.array([np.add.reduce(mix(s ^ np.uint64(0x5851F42D4C957F2D))) if len(s) else 0 for s in sets], np.uint64)
 
 
+def _identified(docs: DataFrame, text: str, *columns: Column) -> DataFrame:
+    """Rows with the id and hash of the text that tell documents apart; those without an id come last."""
+    known = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1))
+    return docs.select(known.alias("id"), F.xxhash64(text).alias("version"), *columns)
+
+
 def _signed(docs: DataFrame, width: int, text: str) -> DataFrame:
-    """Per document: id, set size, node, and the node's bands and shortened signature; written once."""
+    """Per row: a key, what identifies it, set size, node, and the node's bands and shortened signature; written once."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -57,15 +63,15 @@ def _signed(docs: DataFrame, width: int, text: str) -> DataFrame:
                 offsets = pa.array(np.arange(len(sets) + 1, dtype=np.int32) * BANDS)
                 short = mix(values).astype(np.uint8)
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": part["doc_id"], "size": pa.array(sizes, pa.int64()), "node": pa.array(nodes.view(np.int64)),
+                    "id": part["id"], "version": part["version"], "doc_id": part["doc_id"], "size": pa.array(sizes, pa.int64()), "node": pa.array(nodes.view(np.int64)),
                     "bands": pa.ListArray.from_arrays(offsets, pa.array(bands.ravel().view(np.int64))),
                     "signature": pa.array([row.tobytes() for row in short], pa.binary()),
                 })
 
     path = run_dir(docs.sparkSession, "signatures")
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.col(text).alias("text"))
-    schema = "doc_id bigint, size bigint, node bigint, bands array<bigint>, signature binary"
-    rows.mapInArrow(sign, schema).write.parquet(path)
+    rows = _identified(docs, text, F.col("doc_id").cast("bigint"), F.col(text).alias("text"))
+    schema = "id bigint, version bigint, doc_id bigint, size bigint, node bigint, bands array<bigint>, signature binary"
+    rows.mapInArrow(sign, schema).withColumn("key", F.monotonically_increasing_id()).write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
@@ -145,20 +151,14 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").where(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
 
 
-def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text") -> DataFrame:
-    """Group documents that share ``percent`` of their distinct shingles of ``width`` words.
-
-    Words are lower-cased (A-Z) and separated by white space. Returns doc_id,
-    n_shingles, component_id, the smallest id of the document's group, and
-    ``kept``, true for that one. A text of fewer words is one shingle; one
-    without words, or null, is linked with nothing. So is a document without
-    an id, whose component is null and which is kept. Rows that repeat an id
-    and a text are one document.
-    """
+def _grouped(docs: DataFrame, width: int, percent: int, text: str) -> DataFrame:
+    """Per row: id, version, doc_id, n_shingles, component_id and ``kept``, true for one row of each group."""
     spark = docs.sparkSession
     signed = _signed(docs, width, text)
-    linked = signed.where("size > 0 and doc_id is not null")
-    nodes = linked.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("signature").alias("signature"))
+    nodes = signed.where("size > 0").groupBy("node").agg(
+        F.min(F.struct("id", "version", "key")).alias("least"), F.min("doc_id").alias("doc_id"),
+        F.first("bands").alias("bands"), F.first("signature").alias("signature"),
+    )
     path = run_dir(spark, "similar-nodes")
     meetings = _meetings(nodes).join(nodes.select("node", "signature", "bands"), "node")
     meetings.write.parquet(f"{path}/meetings")
@@ -176,8 +176,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, te
     alone = meetings.withColumn("label", F.col("node"))
     _likely_pairs(alone, least, every=False).write.parquet(f"{path}/first")
     first = spark.read.parquet(f"{path}/first")
-    met = meetings.select("node").distinct().join(nodes.select("node", "doc_id"), "node").select("doc_id").distinct()
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col(text).alias("text")).join(met, "doc_id")
+    met = meetings.select("node").distinct().join(nodes.select("node", "least"), "node").select("least.id", "least.version")
+    texts = _identified(docs, text, F.col(text).alias("text")).join(met, ["id", "version"])
     texts.select("text").mapInArrow(elements, "node bigint, elements array<bigint>").dropDuplicates(["node"]).write.parquet(f"{path}/sets")
     sets = spark.read.parquet(f"{path}/sets")
     _confirmed(first, sets, percent).write.parquet(f"{path}/links")
@@ -188,17 +188,35 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, te
     _confirmed(rest, sets, percent).write.mode("append").parquet(f"{path}/links")
     labels = connected_components(spark.read.parquet(f"{path}/links"))
 
-    smallest = nodes.select("node", "doc_id").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    groups = smallest.groupBy("label").agg(F.min("doc_id").alias("component_id"))
-    members = smallest.join(groups, "label").select("node", "component_id")
-    found = signed.join(members, "node", "left")
-    component = F.when((F.col("size") > 0) & F.col("doc_id").isNotNull(), F.col("component_id")).otherwise(F.col("doc_id"))
-    return found.select("doc_id", F.col("size").alias("n_shingles"), component.alias("component_id")).withColumn(
-        "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))
-    )
+    labelled = nodes.select("node", "least", "doc_id").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    groups = labelled.groupBy("label").agg(F.min("least").alias("least"), F.min("doc_id").alias("component_id"))
+    members = labelled.join(groups.select("label", "component_id", F.col("least.key").alias("first")), "label")
+    found = signed.join(members.select("node", "component_id", "first"), "node", "left")
+    component = F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    kept = (F.col("size") == 0) | (F.col("key") == F.col("first"))
+    return found.select("id", "version", "doc_id", F.col("size").alias("n_shingles"), component.alias("component_id"), kept.alias("kept"))
+
+
+def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text") -> DataFrame:
+    """Group documents that share ``percent`` of their distinct shingles of ``width`` words.
+
+    Words are lower-cased (A-Z) and separated by white space. Returns for every
+    row doc_id, n_shingles, component_id, the smallest id of the row's group,
+    and ``kept``, true for exactly one row of the group: one with that id. Rows
+    are grouped by their texts alone, whether they repeat an id or have none;
+    the component is null if no row of the group has an id. A text of fewer
+    words is one shingle; one without words, or null, is linked with nothing.
+    """
+    return _grouped(docs, width, percent, text).select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text") -> DataFrame:
-    """One document of each group, with all its columns. Rows that share an id stay or go together."""
-    dropped = near_duplicate_groups(docs, width, percent, text).where("not kept").select(F.col("doc_id").alias("dropped")).distinct()
-    return docs.join(dropped, docs["doc_id"] == F.col("dropped"), "left_anti")
+    """One row of each group, with all its columns; of rows that repeat an id and a text, any one."""
+    found = _grouped(docs, width, percent, text).where("n_shingles > 0")
+    documents = found.groupBy("id", "version").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+    copies = written(documents.where("not kept or n > 1"), "near-copies")
+    repeated = written(copies.where("kept").select("id", "version"), "repeated-rows")
+    rows = _identified(docs, text, F.struct(*docs.columns).alias("row"))
+    single = rows.join(copies, ["id", "version"], "left_anti").select("row")
+    one_of_each = rows.join(repeated, ["id", "version"], "left_semi").groupBy("id", "version").agg(F.first("row").alias("row"))
+    return single.unionByName(one_of_each.select("row")).select("row.*")

@@ -62,10 +62,21 @@ def test_one_document_of_each_group_stays_whole(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, node int, label string")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert {tuple(r) for r in kept.collect()} == set(rows[1:])
+    assert sorted(tuple(r) for r in kept.collect()) == [rows[1], *rows[3:]]
     assert drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_repeated_and_missing_ids(spark):
+    """Rows are grouped by text: a row loaded twice stays once, and a text of its own stays whatever its id."""
+    one, two, three = ("a b c d e f g h", "i j k l m n o p", "q r s t u v w x")
+    rows = [(1, one), (1, one), (2, one), (2, two), (None, three), (None, three), (None, one), (4, "y z"), (4, "y z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, drop_near_duplicates(docs).collect()), key=str) == [(1, one), (2, two), (4, "y z"), (None, three)]
+    found = near_duplicate_groups(docs).collect()
+    assert len(found) == len(rows) and sum(r.kept for r in found) == 4
+    assert sorted(str(r.component_id) for r in found) == ["1"] * 4 + ["2"] + ["4"] * 2 + ["None"] * 2
+
+
 def test_signatures_estimate_similarity():
     rng = np.random.default_rng(0)
     errors = []
