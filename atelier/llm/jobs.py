@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from atelier.llm.contamination import contamination_report
 from atelier.llm.language_model import language_model_scores
 from atelier.llm.mixture import capped_targets, mixture_report
 from atelier.llm.near_duplicates import near_duplicate_groups
+from atelier.llm.packing import pack, token_pieces
 from atelier.llm.quality import quality_scores
 from atelier.llm.repeated_passages import passage_report
 from atelier.llm.secrets import credential_report
@@ -91,3 +94,14 @@ def score_language(spark: SparkSession, base_dir: str) -> DataFrame:
     """The log10 probability of every document, under a model learnt from four fifths of them."""
     scored = language_model_scores(read(spark, base_dir, "documents"), ~held_out(5))
     return scored.select("doc_id", held_out(5).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def pack_documents(spark: SparkSession, base_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Every document's tokens packed into sequences of 2048, with a checksum of each piece.
+
+    ``tokenizer`` is the path of a tokenizer file; without it, the word
+    tokenizer in the folder that TOKENIZER_DIR names is used.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = token_pieces(read(spark, base_dir, "documents"), ["doc_id"], tokenizer)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
