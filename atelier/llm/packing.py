@@ -15,7 +15,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,8 +22,8 @@ from tokenizers import Tokenizer
 from atelier.llm.words import text_slices
 from atelier.session import written
 
-#: Distinct words that a worker remembers the tokens of.
-VOCABULARY = 1_000_000
+#: Distinct words that a worker remembers the tokens of. When there are more, it keeps those met again.
+VOCABULARY = 400_000
 #: Combinations tried for each longest length.
 PATTERNS = 24
 
@@ -40,11 +39,17 @@ class Encoder:
         encode = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         self.mark = encode(_MARK)
         self.by_word = len(self.mark) == 1 and encode(f" a \n{_MARK} b") == encode("a") + self.mark + encode("b")
-        self._forget()
+        self.known: dict[str, int] = {}
+        self.ids, self.ends, self.met = np.zeros(0, np.uint32), np.zeros(1, np.int64), np.zeros(0, np.int64)
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        """Keep words met more than once since the last time, if they are less than half."""
+        kept = self.met > 1
+        kept &= 2 * kept.sum() < VOCABULARY
+        sizes = np.diff(self.ends)
+        self.ids, self.ends = self.ids[np.repeat(kept, sizes)], np.concatenate([[0], np.cumsum(sizes[kept])])
+        words = [w for w, k in zip(self.known, kept.tolist()) if k]
+        self.known, self.met = dict(zip(words, range(len(words)))), np.zeros(len(words), np.int64)
 
     def _encode_all(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -64,6 +69,7 @@ class Encoder:
         sizes = np.concatenate([sizes, np.array([len(ids) for ids in single], np.int64)])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
         self.known.update(zip(plain + marked, range(len(self.known), len(self.known) + len(words))))
+        self.met = np.concatenate([self.met, np.zeros(len(words), np.int64)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts together, and how many each text has; null counts as empty."""
@@ -75,7 +81,9 @@ class Encoder:
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         self._learn(distinct)
-        at = np.array([self.known[w] for w in distinct], np.int64)[coded.indices.to_numpy()]
+        at = np.array([self.known[w] for w in distinct], np.int64)
+        self.met[at] += 1
+        at = at[coded.indices.to_numpy()]
         sizes = self.ends[at + 1] - self.ends[at]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.arange(ends[-1]) + np.repeat(self.ends[at] - ends[:-1], sizes)]
@@ -216,32 +224,22 @@ def _places(plan: list[tuple[list[int], int]], room: int) -> tuple[np.ndarray, .
 def pack(pieces: DataFrame, room: int = 2048) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, their place in sequences of at most ``room`` tokens.
 
-    ``length`` must lie between 1 and ``room``, or the job fails. Every row
+    A ``length`` that isn't between 1 and ``room`` is an error. Every row
     is placed once, repeated rows too, and a sequence has no gaps before its
     end. Only the number of pieces of each length goes to the driver, and the
     plan that comes back has at most a few places for each length and pattern.
     """
-    rows = pieces.select(F.struct(*pieces.columns).alias("row"), F.col("length").cast("bigint").alias("size"))
+    rows = pieces.select(
+        F.struct(*pieces.columns).alias("row"), F.col("length").cast("bigint").alias("size"),
+        F.spark_partition_id().alias("task"), F.monotonically_increasing_id().alias("id"),
+    )
     kept = rows.schema["row"].dataType.simpleString()
-
-    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, seen = TaskContext.get().partitionId(), np.zeros(room + 1, np.int64)
-        for batch in batches:
-            size = batch["size"].to_numpy(zero_copy_only=False)
-            if len(size) and not (size.min() >= 1 and size.max() <= room):
-                raise ValueError(f"lengths must lie between 1 and {room}")
-            order = np.argsort(size, kind="stable")
-            place = np.empty(len(size), np.int64)
-            place[order] = np.arange(len(size)) - np.searchsorted(size[order], size[order])
-            place += seen[size]
-            seen += np.bincount(size, minlength=room + 1)
-            yield pa.RecordBatch.from_pydict({"row": batch["row"], "size": batch["size"], "task": np.full(len(size), task), "place": place})
-
-    ranked = written(rows.mapInArrow(rank, f"row {kept}, size bigint, task bigint, place bigint"), "pieces")
-    counted = ranked.groupBy("size", "task").agg(F.count("*").alias("n"))
-    before = F.sum("n").over(Window.partitionBy("size").orderBy("task")) - F.col("n")
+    rows = written(rows, "pieces")
+    counted = rows.groupBy("size", "task").agg(F.count("*").alias("n"))
     counts = np.zeros(room + 1, np.int64)
-    for r in counted.groupBy("size").agg(F.sum("n").alias("n")).collect():
+    for r in counted.groupBy("size").agg(F.sum("n").alias("n")).limit(room + 1).collect():
+        if r["size"] is None or not 1 <= r["size"] <= room:
+            raise ValueError(f"lengths must lie between 1 and {room}")
         counts[r["size"]] = r.n
     plan = pieces.sparkSession.sparkContext.broadcast(_places(plan_sequences(counts, room), room))
 
@@ -256,8 +254,11 @@ def pack(pieces: DataFrame, room: int = 2048) -> DataFrame:
                 at[mine] = begin + np.searchsorted(first[begin: begins[one + 1]], rank[mine], "right") - 1
             yield pa.RecordBatch.from_pydict({"row": batch["row"], "sequence_id": sequence[at] + rank - first[at], "offset": offset[at]})
 
-    placed = ranked.join(counted.select("size", "task", before.alias("before")), ["size", "task"])
-    placed = placed.select("row", "size", (F.col("before") + F.col("place")).alias("rank"))
+    # a rank has two parts, so that no task gets all pieces of a common length
+    before = F.sum("n").over(Window.partitionBy("size").orderBy("task")) - F.col("n")
+    within = F.row_number().over(Window.partitionBy("size", "task").orderBy("id")) - 1
+    ranked = rows.withColumn("within", within).join(counted.select("size", "task", before.alias("before")), ["size", "task"])
+    placed = ranked.select("row", "size", (F.col("before") + F.col("within")).alias("rank"))
     return placed.mapInArrow(place, f"row {kept}, sequence_id bigint, offset bigint").select("row.*", "sequence_id", "offset")
 
 
