@@ -18,9 +18,10 @@ from atelier.llm.secrets import credential_report
 from atelier.llm.shards import shard_plan
 from atelier.llm.urls import judge_urls
 from atelier.llm.vectors import scaled_to_integers, top_k
+from atelier.llm.whitening import column_totals, identity_error, whiten
+from atelier.session import written
 from atelier.sources.tables import table_path
 
-
 #: Weights of the sources in a mix, in the order of their names, over and over.
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -105,3 +106,29 @@ def pack_documents(spark: SparkSession, base_dir: str, tokenizer: str | None = N
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = token_pieces(read(spark, base_dir, "documents"), ["doc_id"], tokenizer)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def whiten_embeddings(spark: SparkSession, base_dir: str, components: int = 8) -> DataFrame:
+    """The leading whitened components of every embedding, one row for each.
+
+    Vectors that are null or hold null or non-finite entries are left out.
+    Entries become whole numbers of 1/1024, so that sums are exact; one whose
+    number doesn't fit 64 bits is an error. ``deviation``, the squared distance
+    from the mean times the squared number of vectors, is null beyond 64 bits.
+    """
+    finite = F.forall("embedding", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
+    whole = F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + 100_000)
+    rows = written(read(spark, base_dir, "embeddings").where(finite).select("vec_id", whole.alias("x")), "whole-embeddings")
+    totals = column_totals(rows, "x")
+    squares = F.transform(
+        F.arrays_zip("x", F.lit(totals.sums).cast("array<bigint>").alias("sums")),
+        lambda c: F.try_subtract(F.try_multiply(c["x"], F.lit(totals.count).cast("bigint")), c["sums"]),
+    )
+    deviation = F.aggregate(squares, F.lit(0).cast("bigint"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    result = whiten(rows.withColumn("deviation", deviation), "x", components, totals)
+    explained = F.lit([v / result.total for v in result.variances]).cast("array<double>")
+    error = F.lit(identity_error(result.rows, len(result.variances))).cast("double")
+    return result.rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(totals.count).cast("bigint").alias("n"), "deviation",
+        "whitened", F.get(explained, "at").alias("explained"), error.alias("identity_error"),
+    )
