@@ -15,7 +15,7 @@ WORDS = os.path.join(TOKENIZERS, "word_bpe_49k.json")
 
 # Made up for the test: marks, digits, other alphabets, special tokens and odd white space.
 TEXTS = [
-    "", None, "  \n ", "Don't stop, it's 10:00 o'clock.", "0", "0 0 a0b 00", "É́té ÜBER straße ΣΑΣ 漢字 😀 é",
+    "", None, "  \n ", "Don't stop,it's 10:00 o'clock.. e.g.,a.'s a.b,c É.x,", "0", "0 0 a0b 00", "É́té ÜBER straße ΣΑΣ 漢字 😀 é",
     "<|endoftext|> <|STARTOFTEXT|> x<|endoftext|>y", "a b c\x0bd\x1ce", "word " * 50, "́ ́a", "the " * 5000 + "end",
 ]
 
