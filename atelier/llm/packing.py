@@ -39,8 +39,6 @@ class Encoder:
         encode = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         self.mark = encode(_MARK)
         self.by_word = len(self.mark) == 1 and encode(f" a \n{_MARK} b") == encode("a") + self.mark + encode("b")
-        #: Whether a stop or comma after a letter never shares a token with it, so that fewer words are distinct.
-        self.by_stop = all(encode(f"a{stop}") == encode(f"a {stop}") for stop in (".", ",", ".,", ".a"))
         self.known: dict[str, int] = {}
         self.ids, self.ends, self.met = np.zeros(0, np.uint32), np.zeros(1, np.int64), np.zeros(0, np.int64)
 
@@ -79,8 +77,6 @@ class Encoder:
         if not self.by_word:
             found = self._encode_all(texts.to_pylist())
             return np.array([i for ids in found for i in ids], np.uint32), np.array([len(ids) for ids in found], np.int64)
-        if self.by_stop:
-            texts = pc.replace_substring_regex(texts, r"([a-zA-Z])([.,])", r"\1 \2")
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
