@@ -23,7 +23,7 @@ from atelier.llm.words import count_words, text_slices
 from atelier.session import run_dir
 
 #: The plan is made on the driver. A source is a collection, not a site or an author.
-MAX_PATTERNS = 20_000
+MAX_PATTERNS = 200_000
 
 _STEP_BITS, _STEPS = 12, 4
 
@@ -155,8 +155,11 @@ def _cuts(sized: DataFrame, sought: dict[str, int]) -> dict[str, int]:
     return {p: cell + (2 * rest > size) for p, (cell, rest, size) in found.items()} if at else {}
 
 
-def _plan(sized: DataFrame, targets: Callable[[Sizes], Sizes], repeats: int) -> tuple[DataFrame, Sizes, Sizes]:
-    """Per pattern how often each document is taken, and before which place once more."""
+def _plan(sized: DataFrame, targets: Callable[[Sizes], Sizes], repeats: int) -> DataFrame:
+    """Per pattern how often each document is taken, and before which place once more.
+
+    Also the size and target of its sources together.
+    """
     rows = sized.groupBy("pattern").agg(F.sum("size").alias("size")).limit(MAX_PATTERNS + 1).collect()
     if len(rows) > MAX_PATTERNS:
         raise ValueError(f"more than {MAX_PATTERNS} combinations of sources; group the sources first")
@@ -170,10 +173,14 @@ def _plan(sized: DataFrame, targets: Callable[[Sizes], Sizes], repeats: int) ->
     taken = route(capacity, members, {s: round(t) for s, t in wanted.items()}, repeats)
     whole = {p: taken[p] // size if size else 1 for p, size in capacity.items()}
     cuts = _cuts(sized, {p: taken[p] % size for p, size in capacity.items() if size and taken[p] % size})
-    plan = sized.sparkSession.createDataFrame(
-        [(p, whole[p], cuts.get(p, 0)) for p in capacity], "pattern string, whole bigint, cut bigint"
+    # the patterns go back as Spark wrote them, since Python may write the same JSON differently
+    return sized.sparkSession.createDataFrame(
+        [
+            (p, whole[p], cuts.get(p, 0), sum(sizes[s] for s in members[p]), float(sum(wanted[s] for s in members[p])))
+            for p in capacity
+        ],
+        "pattern string, whole bigint, cut bigint, source_size bigint, target double",
     )
-    return plan, dict(sizes), wanted
 
 
 def _copies() -> Column:
@@ -189,19 +196,12 @@ def mixture_report(
     ``taken``, the words taken with repetitions. ``targets`` maps the sizes of
     all sources to their targets. A null source is a source of its own; null
     and empty texts have size 0. Rows that agree in id and text are taken
-    alike.
+    alike. Without rows the result is empty.
     """
     sized = _measured(docs, F.array(F.col(source).cast("string")), seed, text)
-    plan, sizes, wanted = _plan(sized, targets, repeats)
-    quotas = sized.sparkSession.createDataFrame(
-        [(json.dumps([s], ensure_ascii=False, separators=(",", ":")), int(n), float(wanted[s])) for s, n in sizes.items()],
-        "pattern string, source_size bigint, target double",
-    )
-    return (
-        sized.join(F.broadcast(plan), "pattern")
-        .join(F.broadcast(quotas), "pattern")
-        .select("doc_id", "size", "source_size", "target", (_copies() * F.col("size")).alias("taken"))
-    )
+    plan = _plan(sized, targets, repeats)
+    taken = (_copies() * F.col("size")).alias("taken")
+    return sized.join(F.broadcast(plan), "pattern").select("doc_id", "size", "source_size", "target", taken)
 
 
 def mix_documents(
@@ -211,7 +211,7 @@ def mix_documents(
 
     ``sources`` is an array column: the sources that a document belongs to.
     """
-    plan, _, _ = _plan(_measured(docs, sources, seed, text), targets, repeats)
+    plan = _plan(_measured(docs, sources, seed, text), targets, repeats)
     rows = docs.select(F.struct(*docs.columns).alias("row"), _pattern(sources).alias("pattern"), _draw(seed, text).alias("draw"))
     taken = rows.join(F.broadcast(plan), "pattern").select("row", _copies().cast("int").alias("copies")).where("copies > 0")
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -23,8 +23,10 @@ from atelier.session import run_dir
 QUERY_BLOCK = 2048
 #: Scores held at once by a task.
 SCORE_CELLS = 1 << 21
-#: Components beyond this could exceed 64-bit scores.
-LARGEST = 1 << 24
+#: Components beyond this aren't 64-bit integers.
+LARGEST = 1 << 62
+
+_TOP = np.iinfo(np.int64).max
 
 
 def _matrix(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -45,9 +47,9 @@ def _by_term(row: np.ndarray, term: np.ndarray, weight: np.ndarray) -> dict[int,
     return dict(zip(terms.tolist(), parts))
 
 
-def accumulate(queries: dict, postings: dict, n_queries: int, n_rows: int) -> np.ndarray:
+def accumulate(queries: dict, postings: dict, n_queries: int, n_rows: int, kind: type = np.int64) -> np.ndarray:
     """Inner products of all queries and rows, added up one component after another."""
-    scores = np.zeros((n_queries, n_rows), np.int64)
+    scores = np.zeros((n_queries, n_rows), kind)
     for term in queries.keys() & postings.keys():
         (query, query_weight), (row, weight) = queries[term], postings[term]
         if len(row) == n_rows:
@@ -61,6 +63,25 @@ def accumulate(queries: dict, postings: dict, n_queries: int, n_rows: int) -> np
     return scores
 
 
+def _largest(lists: dict) -> int:
+    return max((max(int(weight.max()), -int(weight.min())) for _, weight in lists.values()), default=0)
+
+
+def inner_products(queries: dict, postings: dict, own: np.ndarray) -> np.ndarray:
+    """Scores as 64-bit integers; one that doesn't fit is an error, unless it is between a query and its ``own`` row.
+
+    Where weights are so large that a sum could pass 64 bits, Python's integers do the sums.
+    """
+    if len(queries) * _largest(queries) * _largest(postings) <= _TOP:
+        return accumulate(queries, postings, *own.shape)
+    queries, postings = ({t: (at, weight.astype(object)) for t, (at, weight) in lists.items()} for lists in (queries, postings))
+    scores = accumulate(queries, postings, *own.shape, object)
+    scores[own] = 0
+    if scores.max() > _TOP or scores.min() < -_TOP:
+        raise ValueError("a score doesn't fit 64 bits; use a smaller scale")
+    return scores.astype(np.int64)
+
+
 def _best(query: np.ndarray, vec: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ``k`` highest scores of each query, ties to the smaller id."""
     order = np.lexsort((vec, -score, query))
@@ -76,7 +97,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, vec_id: str = "vec_i
     ``weights`` is an array of integers. Returns query_id, rank (from 1),
     vec_id and score; ties go to the smaller id, and a query with fewer
     partners returns them all. Rows without an id or weights, with a null
-    weight or one beyond ``LARGEST`` take no part. Rows that share a query's
+    weight or one beyond ``LARGEST`` take no part. A score that doesn't fit
+    64 bits is an error. Rows that share a query's
     id are not its partners; a repeated query is answered once.
     """
     spark = vectors.sparkSession
@@ -100,8 +122,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, vec_id: str = "vec_i
                 for begin in range(0, len(batch) if len(ids) else 0, step):
                     some = batch.slice(begin, step)
                     vec = some["vec"].to_numpy()
-                    scores = accumulate(terms, _by_term(*_matrix(some["weights"])), len(ids), len(vec))
-                    scores[ids[:, None] == vec] = np.iinfo(np.int64).min
+                    own = ids[:, None] == vec
+                    scores = inner_products(terms, _by_term(*_matrix(some["weights"])), own)
+                    scores[own] = np.iinfo(np.int64).min
                     cut = max(0, len(vec) - k)
                     least = np.partition(scores, cut, axis=1)[:, cut]
                     query, at = np.nonzero((scores >= least[:, None]) & (scores > np.iinfo(np.int64).min))

@@ -74,3 +74,13 @@ def test_mix_repeats_whole_rows(spark):
     times = {r.doc_id: r["count"] for r in mixed.groupBy("doc_id").count().collect()}
     assert len(times) == 600 and set(times.values()) == {1, 2}
     assert mix_documents(docs.limit(0), F.array("source"), smoothed_targets).count() == 0
+
+
+def test_every_document_of_odd_and_many_sources_is_mixed(spark):
+    names = ["\x1f", "\x7f\u2028", "\\", '"', "/", "\t", "", None] + [f"site {i}" for i in range(30_000)]
+    rows = [(i, "word " * (1 + i % 3), name) for i, name in enumerate(names)] + [(-1, "long " * 300_000, "/")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    report = mixture_report(docs, "source", lambda sizes: capped_targets(sizes, dict.fromkeys(sizes, 1), 3)).collect()
+    assert sorted(r.doc_id for r in report) == sorted(i for i, _, _ in rows)
+    assert all(r.source_size >= r["size"] and r.taken <= 3 * r["size"] for r in report)
+    assert mixture_report(docs.limit(0), "source", smoothed_targets).count() == 0

@@ -44,3 +44,17 @@ def test_scaling(spark):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     got = {r.vec_id: r.weights for r in scaled_to_integers(table).collect()}
     assert got == {0: [128, -1], 1: None, 2: None, 3: None, 4: None, 5: None, 6: []}
+
+
+def test_large_components_take_part(spark):
+    rows = [(0, [1.0, -2.0]), (1, [70_000.0, 0.0]), (2, [1e7, 1e7]), (3, [1.0, 1.0]), (50, [1e7, -1e7])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = [tuple(r) for r in top_k(scaled_to_integers(table), F.col("vec_id") % 50 == 0).orderBy("query_id", "rank").collect()]
+    whole = {i: [int(256 * c) for c in v] for i, v in rows}
+    want = []
+    for q in (0, 50):
+        scores = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)
+        want += [(q, rank, i, -s) for rank, (s, i) in enumerate(scores, 1)]
+    assert got == want
+    with pytest.raises(Exception, match="fit 64 bits"):
+        top_k(scaled_to_integers(spark.createDataFrame([(0, [1e8]), (1, [1e8 * 256])], table.schema), 256 * 256), F.col("vec_id") == 0).collect()
