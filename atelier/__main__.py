@@ -6,7 +6,7 @@
 Prints the number of result rows (and the first N rows with ``--show``).
 Published tables go below ``spark.checkpoint.dir``. ``daily_load`` continues
 from the warehouse in ``--store``; an empty store starts from the warehouse
-tables of the tables folder. Loads are stamped with the current time unless
+tables of the tables folder. Loads are stamped with the current time (UTC) unless
 ``--load-time`` names another.
 """
 
@@ -17,6 +17,7 @@ import inspect
 from datetime import datetime
 
 from atelier import jobs, standing
+from atelier.functions.measures import current_time
 from atelier.plans.consolidation import consolidate_sources
 from atelier.session import build_session
 from atelier.sources.store import TableStore
@@ -63,7 +64,7 @@ def main() -> None:
     if args.job == DAILY_LOAD and not args.store:
         parser.error("daily_load needs --store")
     spark = build_session(f"atelier-{args.job}", master=args.master)
-    result = run(spark, args.job, args.tables, args.store, args.load_time or datetime.now())
+    result = run(spark, args.job, args.tables, args.store, args.load_time or current_time())
     print(f"{args.job}: {result.count()} rows")
     if args.show:
         result.show(args.show, truncate=False)

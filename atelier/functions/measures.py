@@ -10,7 +10,7 @@ lands in one task as raw rows.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -78,38 +78,41 @@ def count_where(condition: Column) -> Column:
     return F.count_if(condition)
 
 
-def report_measures(
-    price: str = "product_price",
-    status: str = "order_status",
-    days: str = "days",
-    weight: str = "n",
-    rate: Decimal = FEE_RATE,
-) -> list[Column]:
-    """The ten report measures, in output order, over rows that each stand for ``weight`` equal orders.
-
-    Sums and counts are weighted, and the exact median takes the weight as the
-    frequency of its value.
-    """
-    n = F.col(weight)
+def order_sums(counted: Column, price: str = "product_price", status: str = "order_status") -> list[Column]:
+    """Sums over orders for which ``counted`` is true. Those of two sets of orders add up to those of both."""
     status_col = F.col(status)
-    price_col = F.col(price)
-    price_sum = F.sum(price_col * n.cast("decimal(20,0)"))
+    return [
+        F.count_if(counted).alias("n"),
+        F.sum(price).cast(SUM_PRICE).alias("price_sum"),
+        F.count(price).alias("n_priced"),
+        F.count_if(counted & (status_col == F.lit(STATUS_IN_PROGRESS))).alias("n_in_progress"),
+        F.count_if(counted & (status_col == F.lit(STATUS_DELIVERY))).alias("n_delivery"),
+        F.count_if(counted & (status_col == F.lit(STATUS_DONE))).alias("n_done"),
+        F.count_if(counted & (status_col != F.lit(STATUS_DONE))).alias("n_not_done"),
+    ]
+
+
+ORDER_SUMS = ["n", "price_sum", "n_priced", "n_in_progress", "n_delivery", "n_done", "n_not_done"]
+
 
-    def weighted_count(cond: Column) -> Column:
-        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).cast("bigint")
+def report_measures(days: str = "days", rate: Decimal = FEE_RATE) -> list[Column]:
+    """The ten report measures, in output order, from the :func:`order_sums` per number of completion days.
 
-    n_orders = F.sum(n).cast("bigint")
+    The exact median takes the number of orders as the frequency of their days.
+    """
+    price_sum = F.sum("price_sum").cast(SUM_PRICE)
+    n_orders = F.sum("n").cast("bigint")
     return [
-        price_sum.cast(SUM_PRICE).alias("sum_paid"),
-        platform_fee(price_sum.cast(SUM_PRICE), rate).alias("sum_got"),
+        price_sum.alias("sum_paid"),
+        platform_fee(price_sum, rate).alias("sum_got"),
         n_orders.alias("q_orders"),
-        safe_ratio(price_sum, weighted_count(price_col.isNotNull())).alias("av_sum_per_order"),
-        F.percentile(F.col(days), F.lit(0.5), n).alias("median_days_complete_order"),
+        safe_ratio(price_sum, F.sum("n_priced")).alias("av_sum_per_order"),
+        F.percentile(F.col(days), F.lit(0.5), F.col("n")).alias("median_days_complete_order"),
         n_orders.alias("count_order_created"),
-        weighted_count(status_col == F.lit(STATUS_IN_PROGRESS)).alias("count_order_in_progress"),
-        weighted_count(status_col == F.lit(STATUS_DELIVERY)).alias("count_order_delivery"),
-        weighted_count(status_col == F.lit(STATUS_DONE)).alias("count_order_done"),
-        weighted_count(status_col != F.lit(STATUS_DONE)).alias("count_order_not_done"),
+        F.sum("n_in_progress").cast("bigint").alias("count_order_in_progress"),
+        F.sum("n_delivery").cast("bigint").alias("count_order_delivery"),
+        F.sum("n_done").cast("bigint").alias("count_order_done"),
+        F.sum("n_not_done").cast("bigint").alias("count_order_not_done"),
     ]
 
 
@@ -153,5 +156,10 @@ def timestamp_literal(value: datetime | str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+def current_time() -> datetime:
+    """Now, in UTC like every load time, so that no change of clocks or place puts a load before an earlier one."""
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
 def date_literal(value: date | str) -> Column:
     return F.lit(value.isoformat() if isinstance(value, date) else str(value)).cast("date")

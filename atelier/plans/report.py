@@ -2,26 +2,26 @@
 
 Plan shape of the monthly reports:
 
-* the fact is scanned once and counted per customer, craftsman, product, month,
-  status and completion days; these counts are written once and everything
-  else is derived from them, so a customer or product holding a large share of
-  all orders collapses to fewer rows before any join;
-* the measures are aggregated per (customer, month) with the counts as weights
-  (the exact median takes them as frequencies), combining partially on the map
-  side; the all-time favourites are counted per (customer, value) and reduced
-  to the top value per customer with a mergeable ``min`` aggregate;
-* customers are joined last, to the small grouped results, which also drops
-  unknown ones.
-
-Every join is a plain equi-join, so adaptive execution chooses broadcast or
-sort-merge from measured sizes.
+* the fact is scanned once and summed with grouping sets: per month and
+  completion days, per product category and per craftsman. Sums combine
+  partially on the map side, so a customer or product holding a large share of
+  all orders is small after the first step;
+* everything else follows from these :func:`order_counts`, which are additive:
+  those of new orders can be added to stored ones (:func:`merge_counts`), and
+  medians and favourites stay exact;
+* one more shuffle brings a customer's counts together, where the favourites
+  are picked beside the months, so nothing is scanned, written or joined twice.
+
+Joins are plain equi-joins of table scans, so adaptive execution chooses
+broadcast or sort-merge from measured sizes and splits the orders of a
+dominating product, craftsman or customer over several tasks.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atelier.functions.measures import (
@@ -29,10 +29,12 @@ from atelier.functions.measures import (
     completion_days,
     format_month,
     month_start,
+    ORDER_SUMS,
+    order_sums,
     report_measures,
     single_order_measures,
 )
-from atelier.operators.ranking import TIES_FIRST, rank_by_count, top_per_group
+from atelier.operators.ranking import TIES_FIRST, rank_by_count, with_top_value
 from atelier.schemas import (
     CRAFTSMAN_COLUMNS,
     CRAFTSMAN_REPORT_COLUMNS,
@@ -42,7 +44,6 @@ from atelier.schemas import (
     ORDER_METRIC_COLUMNS,
     REPORT_COLUMNS,
 )
-from atelier.session import written
 from atelier.sources.tables import Warehouse
 
 _FACT_USED = [
@@ -79,67 +80,64 @@ def known_only(df: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     return df.join(dim.select(key), key, "left_semi")
 
 
-def count_orders(wh: Warehouse, keys: DataFrame | None = None, key: str = "customer_id") -> DataFrame:
-    """Fact orders counted (``n``) per customer, craftsman, product, month, status and completion days.
+# What orders are counted by, besides the customer (or craftsman) whose report it is.
+MONTHS, CATEGORIES, CRAFTSMEN = "month", "category", "craftsman"
+COUNTED_BY = {MONTHS: ["month", "days"], CATEGORIES: ["product_type"], CRAFTSMEN: ["craftsman_id"]}
 
-    Everything the reports need follows from these counts. The fact is grouped
-    before it is restricted to ``keys``, so a large customer's orders combine
-    on the map side; Catalyst moves the restriction below the grouping when
-    the keys are few enough to broadcast.
-    """
-    counted = wh.f_order.groupBy(
-        "customer_id", "craftsman_id", "product_id",
-        month_start("order_created_date").alias("month"), "order_status", completion_days().alias("days"),
-    ).agg(F.count(F.lit(1)).alias("n"))
-    return restrict_to_keys(counted, keys, key)
-
-
-def order_groups(wh: Warehouse, keys: DataFrame | None = None, key: str = "customer_id") -> DataFrame:
-    """:func:`count_orders`, written once, so that a report scans the fact once."""
-    return written(count_orders(wh, keys, key), "order-groups")
 
+def order_counts(
+    wh: Warehouse, parts: list[str], keys: DataFrame | None = None, key: str = "customer_id"
+) -> DataFrame:
+    """Orders summed per ``key`` and, for each of ``parts``, per its columns, in one scan of the fact.
 
-def _with_products(groups: DataFrame, wh: Warehouse) -> DataFrame:
-    """Order groups with a known product, and its type and price."""
-    return groups.join(wh.d_product.select("product_id", "product_type", "product_price"), "product_id")
+    ``part`` names what a row is counted by. Months and categories count
+    orders with a known product; craftsmen count all orders, but only known
+    craftsmen are listed.
+    """
+    orders = restrict_to_keys(wh.f_order.select(*_FACT_USED), keys, key).where(F.col(key).isNotNull())
+    products = wh.d_product.select("product_id", "product_type", "product_price", F.lit(True).alias("_sold"))
+    orders = orders.join(products, "product_id", "left" if CRAFTSMEN in parts else "inner")
+    if CRAFTSMEN in parts:
+        orders = orders.join(wh.d_craftsman.select("craftsman_id", F.lit(True).alias("_made")), "craftsman_id", "left")
+    else:
+        orders = orders.withColumn("_made", F.lit(False))
+    orders = orders.withColumn("month", month_start("order_created_date")).withColumn("days", completion_days())
+    columns = [c for part in parts for c in COUNTED_BY[part]]
+    part = F.coalesce(*[F.when(F.grouping(COUNTED_BY[p][0]) == 0, F.lit(p)) for p in parts])
+    sums = orders.groupingSets([[key, *COUNTED_BY[p]] for p in parts], key, *columns).agg(
+        part.alias("part"), *order_sums(F.coalesce("_sold", F.lit(False))), F.count_if("_made").alias("_n_made")
+    )
+    return sums.withColumn("n", F.when(F.col("part") == CRAFTSMEN, F.col("_n_made")).otherwise(F.col("n"))).where(
+        "n > 0"
+    ).drop("_n_made")
 
 
-def _monthly(groups: DataFrame, wh: Warehouse, key: str, fee_rate: Decimal) -> DataFrame:
-    return (
-        _with_products(groups, wh).groupBy(key, "month")
-        .agg(*report_measures(rate=fee_rate))
-        .withColumn("report_period", format_month("month"))
-    )
+def merge_counts(counts: DataFrame) -> DataFrame:
+    """Counts with one row for each thing counted, from those of several sets of orders."""
+    columns = [c for c in counts.columns if c not in ORDER_SUMS]
+    return counts.groupBy(*columns).agg(*[F.sum(c).cast(counts.schema[c].dataType).alias(c) for c in ORDER_SUMS])
 
 
-def _category_counts(groups: DataFrame, wh: Warehouse, key: str = "customer_id") -> DataFrame:
-    """Orders per (key, product_type); a NULL type counts zero."""
-    return _with_products(groups, wh).groupBy(key, "product_type").agg(
-        F.coalesce(F.sum(F.when(F.col("product_type").isNotNull(), F.col("n"))), F.lit(0))
-        .cast("bigint").alias("q_products")
-    )
+def _monthly(counts: DataFrame, keys: list[str], fee_rate: Decimal) -> DataFrame:
+    months = counts.where(F.col("part") == MONTHS).groupBy(*keys, "month").agg(*report_measures(rate=fee_rate))
+    return months.withColumn("report_period", format_month("month"))
 
 
-def _craftsman_counts(groups: DataFrame, wh: Warehouse) -> DataFrame:
-    """Orders per (customer, known craftsman); the product is not checked."""
-    counts = groups.groupBy("customer_id", "craftsman_id").agg(F.sum("n").cast("bigint").alias("q_craftsman"))
-    return known_only(counts, wh.d_craftsman, "craftsman_id")
+def _category_votes() -> Column:
+    """Orders of a category; a NULL type counts zero."""
+    return F.when(F.col("product_type").isNull(), F.lit(0)).otherwise(F.col("n")).cast("bigint")
 
 
 def _customer_attributes(wh: Warehouse) -> DataFrame:
     return wh.d_customer.select(*CUSTOMER_COLUMNS, F.col("load_dttm").alias("customers_load_dttm"))
 
 
-def _customer_months(groups: DataFrame, wh: Warehouse, fee_rate: Decimal) -> DataFrame:
-    monthly = _monthly(groups, wh, "customer_id", fee_rate)
-    return monthly.join(_customer_attributes(wh), "customer_id").select(*MONTHLY_COLUMNS)
-
-
 def customer_monthly_metrics(
-    wh: Warehouse, keys: DataFrame | None = None, fee_rate: Decimal = FEE_RATE
+    wh: Warehouse, keys: DataFrame | None = None, fee_rate: Decimal = FEE_RATE, counts: DataFrame | None = None
 ) -> DataFrame:
     """Spend, fee, status counts and median completion days per customer and creation month."""
-    return _customer_months(order_groups(wh, keys), wh, fee_rate)
+    counts = order_counts(wh, [MONTHS], keys) if counts is None else counts
+    return _monthly(counts, ["customer_id"], fee_rate).join(_customer_attributes(wh), "customer_id").select(*MONTHLY_COLUMNS)
 
 
 def order_metrics(
@@ -155,53 +153,48 @@ def order_metrics(
     return per_order.join(_customer_attributes(wh), "customer_id").select(*ORDER_METRIC_COLUMNS)
 
 
-def rank_customer_categories(
-    wh: Warehouse, keys: DataFrame | None = None, groups: DataFrame | None = None
-) -> DataFrame:
+def rank_customer_categories(wh: Warehouse, keys: DataFrame | None = None) -> DataFrame:
     """Every product category of each customer ranked by all-time order count."""
-    counts = _category_counts(order_groups(wh, keys) if groups is None else groups, wh)
+    counts = order_counts(wh, [CATEGORIES], keys).withColumn("q_products", _category_votes())
     ranked = rank_by_count(
         known_only(counts, wh.d_customer, "customer_id"), "customer_id", "q_products", "top_product"
     )
     return ranked.select("customer_id", "top_product", "product_type", "q_products")
 
 
-def rank_customer_craftsmen(
-    wh: Warehouse, keys: DataFrame | None = None, groups: DataFrame | None = None
-) -> DataFrame:
+def rank_customer_craftsmen(wh: Warehouse, keys: DataFrame | None = None) -> DataFrame:
     """Every craftsman of each customer ranked by all-time order count."""
-    counts = _craftsman_counts(order_groups(wh, keys) if groups is None else groups, wh)
+    counts = order_counts(wh, [CRAFTSMEN], keys).withColumnRenamed("n", "q_craftsman")
     ranked = rank_by_count(
         known_only(counts, wh.d_customer, "customer_id"), "customer_id", "q_craftsman", "top_craftsman"
     )
     return ranked.select("customer_id", "top_craftsman", "craftsman_id", "q_craftsman")
 
 
+CUSTOMER_PARTS = [MONTHS, CATEGORIES, CRAFTSMEN]
+
+
 def customer_report(
     wh: Warehouse,
     keys: DataFrame | None = None,
     fee_rate: Decimal = FEE_RATE,
     ties: str = TIES_FIRST,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """The monthly customer report with each customer's all-time favourites.
 
     A customer with report orders but no order from a known craftsman has no
     rows. ``ties='first'`` breaks ties by the smallest value and is
     deterministic; ``ties='all'`` keeps one row per tied combination.
+    ``counts`` are the orders' :func:`order_counts`, if they are stored; the
+    fact is not read then.
     """
-    groups = order_groups(wh, keys)
-    monthly = _customer_months(groups, wh, fee_rate)
-    category = top_per_group(
-        _category_counts(groups, wh), "customer_id", "product_type", "q_products", ties
-    ).withColumnRenamed("product_type", "top_product_category")
-    craftsman = top_per_group(
-        _craftsman_counts(groups, wh), "customer_id", "craftsman_id", "q_craftsman", ties
-    ).withColumnRenamed("craftsman_id", "top_craftsman_id")
-    return (
-        monthly.join(category, "customer_id")
-        .join(craftsman, "customer_id")
-        .select(*REPORT_COLUMNS)
-    )
+    counts = order_counts(wh, CUSTOMER_PARTS, keys) if counts is None else counts
+    is_category, is_craftsman = F.col("part") == CATEGORIES, F.col("part") == CRAFTSMEN
+    both = with_top_value(counts, "customer_id", "product_type", F.when(is_category, _category_votes()), "top_product_category", ties)
+    both = with_top_value(both, "customer_id", "craftsman_id", F.when(is_craftsman, F.col("n")), "top_craftsman_id", ties)
+    monthly = _monthly(both, ["customer_id", "top_product_category", "top_craftsman_id"], fee_rate)
+    return monthly.join(_customer_attributes(wh), "customer_id").select(*REPORT_COLUMNS)
 
 
 def customer_report_expanded(
@@ -215,11 +208,10 @@ def customer_report_expanded(
     are repeated for each slice, so a very large customer's result is made by
     several tasks.
     """
-    groups = order_groups(wh, keys)
-    categories = rank_customer_categories(wh, groups=groups).select(
+    categories = rank_customer_categories(wh, keys).select(
         "customer_id", F.col("product_type").alias("top_product_category")
     )
-    craftsmen = rank_customer_craftsmen(wh, groups=groups).select(
+    craftsmen = rank_customer_craftsmen(wh, keys).select(
         "customer_id", F.col("craftsman_id").alias("top_craftsman_id")
     )
     pairs = categories.join(craftsmen, "customer_id").withColumn(
@@ -237,18 +229,18 @@ def craftsman_report(
     """Monthly sales, fee, status counts and median days per craftsman, with its top category.
 
     Orders need a known craftsman and product; the customer is not checked.
-    The plan has the same pre-aggregated shape as the customer report.
+    The plan has the same shape as that of the customer report.
     """
-    groups = order_groups(wh, keys, "craftsman_id")
-    monthly = _monthly(groups, wh, "craftsman_id", fee_rate)
-    top = top_per_group(
-        _category_counts(groups, wh, "craftsman_id"), "craftsman_id", "product_type", "q_products"
-    ).withColumnRenamed("product_type", "top_product_category")
+    counts = order_counts(wh, [MONTHS, CATEGORIES], keys, "craftsman_id")
+    votes = F.when(F.col("part") == CATEGORIES, _category_votes())
+    monthly = _monthly(
+        with_top_value(counts, "craftsman_id", "product_type", votes, "top_product_category"),
+        ["craftsman_id", "top_product_category"], fee_rate,
+    )
     attributes = wh.d_craftsman.select(
         *CRAFTSMAN_COLUMNS, F.col("load_dttm").alias("craftsman_load_dttm")
     )
     return (
-        monthly.join(top, "craftsman_id")
-        .join(attributes, "craftsman_id")
+        monthly.join(attributes, "craftsman_id")
         .select(*CRAFTSMAN_REPORT_COLUMNS)
     )

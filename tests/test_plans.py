@@ -22,18 +22,16 @@ def no_broadcast(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
 
 
+@pytest.mark.parametrize("build", [report.customer_report, report.craftsman_report, report.customer_monthly_metrics])
 @pytest.mark.parametrize("with_keys", [False, True])
-def test_reports_scan_the_fact_once_and_group_it_before_any_join(spark, sf_small, no_broadcast, with_keys):
+def test_reports_scan_the_fact_once_and_write_nothing(spark, sf_small, no_broadcast, build, with_keys):
     wh = read_warehouse(spark, sf_small)
-    keys = wh.d_customer.select("customer_id") if with_keys else None
-    text = plan_text(report.count_orders(wh, keys))
-    assert text.count("f_order.parquet") == 1 and "load_dttm" not in text
-    assert "partial_count" in text
-    assert ("SortMergeJoin" in text) == with_keys
-    if with_keys:
-        assert "HashAggregate" in text[text.index("SortMergeJoin"):]
-    # everything after that reads the counts, not the fact
-    assert "f_order.parquet" not in plan_text(report.customer_report(wh, keys))
+    key = "craftsman_id" if build is report.craftsman_report else "customer_id"
+    text = plan_text(build(wh, getattr(wh, f"d_{key[:-3]}").select(key) if with_keys else None))
+    assert text.count("f_order.parquet") == 1
+    assert "load_dttm" not in re.search(r"ReadSchema: [^\n]*order_created_date[^\n]*", text)[0]
+    # sums combine on the map side; everything else follows from them
+    assert "partial_sum" in text and "order-groups" not in text
 
 
 def test_report_stays_in_the_jvm(spark, sf_small):

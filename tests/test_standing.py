@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from atelier import standing
+from atelier.functions.measures import current_time
 from atelier.jobs import new_store, warehouse_from_store
 from atelier.plans import refresh, report
 from atelier.plans.warehouse import merge_price_history
@@ -41,11 +42,11 @@ def test_reports_follow_orders_that_change_hands(spark):
     # a later load moves it back; without a load time it is stamped with the current time
     second = spark.createDataFrame(
         [staged_row((1, day, None, "done"), CRAFTSMEN[0], PRODUCTS[0], CUSTOMERS[0])], struct(STAGED_COLUMNS))
-    start = datetime.now()
+    start = current_time()
     standing.daily_load(store, second)
     assert_current(store)
     loaded = store.read("f_order").where("order_id = 1").first()["load_dttm"]
-    assert start <= loaded <= datetime.now()
+    assert start <= loaded <= current_time()
     # the same orders again change neither the reports nor their logs
     logs = {name: store.read(name).count() for name in refresh.LOAD_LOGS.values()}
     standing.daily_load(store, second)
