@@ -78,27 +78,29 @@ def count_where(condition: Column) -> Column:
     return F.count_if(condition)
 
 
-def order_sums(counted: Column, price: str = "product_price", status: str = "order_status") -> list[Column]:
-    """Sums over orders for which ``counted`` is true. Those of two sets of orders add up to those of both."""
-    status_col = F.col(status)
-    return [
-        F.count_if(counted).alias("n"),
-        F.sum(price).cast(SUM_PRICE).alias("price_sum"),
-        F.count(price).alias("n_priced"),
-        F.count_if(counted & (status_col == F.lit(STATUS_IN_PROGRESS))).alias("n_in_progress"),
-        F.count_if(counted & (status_col == F.lit(STATUS_DELIVERY))).alias("n_delivery"),
-        F.count_if(counted & (status_col == F.lit(STATUS_DONE))).alias("n_done"),
-        F.count_if(counted & (status_col != F.lit(STATUS_DONE))).alias("n_not_done"),
-    ]
+ORDER_SUMS = ["n", "price_sum", "n_priced", "n_in_progress", "n_delivery", "n_done", "n_not_done"]
 
 
-ORDER_SUMS = ["n", "price_sum", "n_priced", "n_in_progress", "n_delivery", "n_done", "n_not_done"]
+def order_sums(sold: Column, price: str = "product_price", status: str = "order_status") -> list[Column]:
+    """What one order adds to the ``ORDER_SUMS`` that reports are made from, if ``sold``; otherwise nothing."""
+    status_col, price_col = F.col(status), F.col(price)
+
+    def one(condition: Column) -> Column:
+        return F.when(sold & condition, F.lit(1)).otherwise(F.lit(0)).cast("bigint")
+
+    sums = [
+        one(F.lit(True)), price_col.cast(SUM_PRICE), one(price_col.isNotNull()),
+        *[one(status_col == F.lit(s)) for s in (STATUS_IN_PROGRESS, STATUS_DELIVERY, STATUS_DONE)],
+        one(status_col != F.lit(STATUS_DONE)),
+    ]
+    return [c.alias(name) for name, c in zip(ORDER_SUMS, sums)]
 
 
 def report_measures(days: str = "days", rate: Decimal = FEE_RATE) -> list[Column]:
-    """The ten report measures, in output order, from the :func:`order_sums` per number of completion days.
+    """The ten report measures, in output order, over rows of :func:`order_sums`.
 
-    The exact median takes the number of orders as the frequency of their days.
+    A row stands for one order or for several with equal completion days; the
+    exact median takes their number as the frequency of these days.
     """
     price_sum = F.sum("price_sum").cast(SUM_PRICE)
     n_orders = F.sum("n").cast("bigint")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 TIES_FIRST = "first"
@@ -19,24 +19,33 @@ def rank_by_count(counts: DataFrame, key: str, count_col: str, rank_col: str) ->
     return counts.withColumn(rank_col, F.rank().over(window).cast("bigint"))
 
 
-def with_top_value(
-    counts: DataFrame, key: str, value: str, votes: Column, name: str, ties: str = TIES_FIRST
+def top_per_group(
+    counts: DataFrame, key: str, value: str, count_col: str, ties: str = TIES_FIRST
 ) -> DataFrame:
-    """``counts`` with a column ``name``: the ``value`` with the most votes among all rows of the key.
+    """The most frequent value per key, as ``(key, value)``.
 
-    Rows without votes (NULL) don't take part, and keys without any are left
-    out. ``ties='first'`` takes the smallest of tied values, with NULL after
-    all others; ``ties='all'`` repeats the rows for each of them. A key's rows
-    are already grouped, so they are its distinct values, never its raw rows.
+    ``ties='first'`` keeps one value per key: the largest count, then the
+    smallest value, with a NULL value after every non-NULL one. It is a plain
+    aggregate (``min`` over a struct), so it combines partially before the
+    shuffle instead of sorting each group. ``ties='all'`` keeps every value
+    tied for the largest count.
     """
-    by_key = Window.partitionBy(key)
-    candidate = F.struct((-votes).alias("votes"), F.col(value).isNull().alias("is_null"), F.col(value).alias("value"))
-    best = F.min(F.when(votes.isNotNull(), candidate)).over(by_key)
     if ties == TIES_FIRST:
-        found = counts.withColumn("_best", best)
-        return found.where(F.col("_best").isNotNull()).withColumn(name, F.col("_best.value")).drop("_best")
+        best = counts.groupBy(key).agg(
+            F.min(
+                F.struct(
+                    (-F.col(count_col)).alias("neg_count"),
+                    F.col(value).isNull().alias("is_null"),
+                    F.col(value).alias("value"),
+                )
+            ).alias("best")
+        )
+        return best.select(key, F.col("best.value").alias(value))
     if ties == TIES_ALL:
-        tied = F.when(-votes == F.col("_best.votes"), F.struct(F.col(value).alias("value")))
-        found = counts.withColumn("_best", best).withColumn("_tied", F.collect_list(tied).over(by_key))
-        return found.withColumn("_one", F.explode("_tied")).withColumn(name, F.col("_one.value")).drop("_best", "_tied", "_one")
+        largest = counts.groupBy(key).agg(F.max(count_col).alias("_largest"))
+        return (
+            counts.join(largest, key)
+            .where(F.col(count_col) == F.col("_largest"))
+            .select(key, value)
+        )
     raise ValueError(f"ties must be '{TIES_FIRST}' or '{TIES_ALL}', not {ties!r}")

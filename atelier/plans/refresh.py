@@ -66,9 +66,8 @@ def changed_orders(wh: Warehouse, watermark: Column) -> DataFrame:
         (wh.d_product, "product_id", "_product_ts"),
         (wh.d_craftsman, "craftsman_id", "_craftsman_ts"),
     ):
-        recent = dim.where(F.col("load_dttm") > watermark).groupBy(key).agg(
-            F.max("load_dttm").alias(name)
-        )
+        # ids are unique; a grouping here would keep Spark from splitting the orders of a dominating key
+        recent = dim.where(F.col("load_dttm") > watermark).select(key, F.col("load_dttm").alias(name))
         joined = joined.join(recent, key, "left")
         stamps.append(name)
     latest = latest_of(*stamps)
@@ -176,7 +175,7 @@ def incremental_refresh(
     changed = update_keys.unionByName(insert_keys)
     if extra_keys is not None:
         changed = changed.unionByName(extra_keys.select("customer_id").where(F.col("customer_id").isNotNull()))
-    changed = changed.distinct()
+    changed = checkpointed(changed.distinct())
     rows = recompute_rows(wh, changed)
     new_mart = apply_updates(mart, rows, changed)
     new_log = advance_watermark(load_log, delta, on_empty)
@@ -217,7 +216,7 @@ def incremental_craftsman_refresh(
     changed = delta.select("craftsman_id")
     if extra_keys is not None:
         changed = changed.unionByName(extra_keys.select("craftsman_id"))
-    changed = changed.where(F.col("craftsman_id").isNotNull()).distinct()
+    changed = checkpointed(changed.where(F.col("craftsman_id").isNotNull()).distinct())
     rows = craftsman_report(wh, keys=changed)
     new_mart = apply_updates(mart, rows, changed, key="craftsman_id")
     new_log = advance_watermark(load_log, delta, on_empty)
@@ -273,9 +272,7 @@ def prepare_refresh(store, wh: Warehouse, mart_name: str = CUSTOMER_MART,
     if result.delta.isEmpty():
         return None
     if isinstance(store.tables().get(mart_name), dict):
-        changed = checkpointed(result.changed)
-        rows = result.rows.join(changed, MART_KEYS[mart_name], "left_semi")
-        new_mart = store.replace_keys(mart_name, rows, changed, schema)
+        new_mart = store.replace_keys(mart_name, result.rows, result.changed, schema)
     else:
         new_mart = store.write_bucketed(mart_name, result.mart, MART_KEYS[mart_name], REPORT_BUCKETS)
     return {mart_name: new_mart, log_name: store.write_version(log_name, result.load_log)}

@@ -2,39 +2,42 @@
 
 Plan shape of the monthly reports:
 
-* the fact is scanned once and summed with grouping sets: per month and
-  completion days, per product category and per craftsman. Sums combine
-  partially on the map side, so a customer or product holding a large share of
-  all orders is small after the first step;
-* everything else follows from these :func:`order_counts`, which are additive:
-  those of new orders can be added to stored ones (:func:`merge_counts`), and
-  medians and favourites stay exact;
-* one more shuffle brings a customer's counts together, where the favourites
-  are picked beside the months, so nothing is scanned, written or joined twice.
-
-Joins are plain equi-joins of table scans, so adaptive execution chooses
-broadcast or sort-merge from measured sizes and splits the orders of a
-dominating product, craftsman or customer over several tasks.
+* each aggregate has its own scan of the fact that reads only its columns:
+  measures per (customer, month), and orders per (customer, category) and
+  (customer, craftsman). All of them, the exact median included, combine
+  partially on the map side, so a customer holding a large share of all orders
+  never lands in one task as raw rows, and no order-level rows are written;
+* the all-time favourites are reduced to the top value per customer with a
+  mergeable ``min`` aggregate;
+* customers are joined last, to the small grouped results, which also drops
+  unknown ones.
+
+The same reports can be made from stored :func:`order_counts`. These are
+additive: the counts of new orders are added to earlier ones, and medians and
+favourites stay exact without a look at earlier orders.
+
+Every join is a plain equi-join, so adaptive execution chooses broadcast or
+sort-merge from measured sizes.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atelier.functions.measures import (
     FEE_RATE,
+    ORDER_SUMS,
     completion_days,
     format_month,
     month_start,
-    ORDER_SUMS,
     order_sums,
     report_measures,
     single_order_measures,
 )
-from atelier.operators.ranking import TIES_FIRST, rank_by_count, with_top_value
+from atelier.operators.ranking import TIES_FIRST, rank_by_count, top_per_group
 from atelier.schemas import (
     CRAFTSMAN_COLUMNS,
     CRAFTSMAN_REPORT_COLUMNS,
@@ -43,6 +46,7 @@ from atelier.schemas import (
     MONTHLY_COLUMNS,
     ORDER_METRIC_COLUMNS,
     REPORT_COLUMNS,
+    SUM_PRICE,
 )
 from atelier.sources.tables import Warehouse
 
@@ -80,52 +84,70 @@ def known_only(df: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     return df.join(dim.select(key), key, "left_semi")
 
 
-# What orders are counted by, besides the customer (or craftsman) whose report it is.
+# What orders are counted by, besides the customer whose report it is.
 MONTHS, CATEGORIES, CRAFTSMEN = "month", "category", "craftsman"
 COUNTED_BY = {MONTHS: ["month", "days"], CATEGORIES: ["product_type"], CRAFTSMEN: ["craftsman_id"]}
 
 
-def order_counts(
-    wh: Warehouse, parts: list[str], keys: DataFrame | None = None, key: str = "customer_id"
-) -> DataFrame:
-    """Orders summed per ``key`` and, for each of ``parts``, per its columns, in one scan of the fact.
+def order_counts(wh: Warehouse) -> DataFrame:
+    """Orders summed per customer and month with completion days, category, and craftsman, in one scan of the fact.
 
-    ``part`` names what a row is counted by. Months and categories count
-    orders with a known product; craftsmen count all orders, but only known
-    craftsmen are listed.
+    ``part`` names which of the three a row is counted by. Months and
+    categories count orders with a known product; craftsmen count all orders,
+    but only known craftsmen are listed.
     """
-    orders = restrict_to_keys(wh.f_order.select(*_FACT_USED), keys, key).where(F.col(key).isNotNull())
     products = wh.d_product.select("product_id", "product_type", "product_price", F.lit(True).alias("_sold"))
-    orders = orders.join(products, "product_id", "left" if CRAFTSMEN in parts else "inner")
-    if CRAFTSMEN in parts:
-        orders = orders.join(wh.d_craftsman.select("craftsman_id", F.lit(True).alias("_made")), "craftsman_id", "left")
-    else:
-        orders = orders.withColumn("_made", F.lit(False))
-    orders = orders.withColumn("month", month_start("order_created_date")).withColumn("days", completion_days())
-    columns = [c for part in parts for c in COUNTED_BY[part]]
-    part = F.coalesce(*[F.when(F.grouping(COUNTED_BY[p][0]) == 0, F.lit(p)) for p in parts])
-    sums = orders.groupingSets([[key, *COUNTED_BY[p]] for p in parts], key, *columns).agg(
-        part.alias("part"), *order_sums(F.coalesce("_sold", F.lit(False))), F.count_if("_made").alias("_n_made")
+    craftsmen = wh.d_craftsman.select("craftsman_id", F.lit(1).cast("bigint").alias("_made"))
+    orders = (
+        wh.f_order.select(*_FACT_USED).where(F.col("customer_id").isNotNull())
+        .join(products, "product_id", "left").join(craftsmen, "craftsman_id", "left")
+        .withColumn("month", month_start("order_created_date")).withColumn("days", completion_days())
+    )
+    orders = orders.select("*", *order_sums(F.coalesce("_sold", F.lit(False))))
+    part = F.coalesce(*[F.when(F.grouping(columns[0]) == 0, F.lit(p)) for p, columns in COUNTED_BY.items()])
+    counted = orders.groupingSets(
+        [["customer_id", *columns] for columns in COUNTED_BY.values()], "customer_id", *sum(COUNTED_BY.values(), [])
+    ).agg(part.alias("part"), *[F.sum(c).alias(c) for c in ORDER_SUMS], F.sum("_made").alias("_made"))
+    n = F.when(F.col("part") == CRAFTSMEN, F.col("_made")).otherwise(F.col("n"))
+    return counted.withColumn("n", n).where("n > 0").select(
+        "part", "customer_id", *sum(COUNTED_BY.values(), []), "n", F.col("price_sum").cast(SUM_PRICE).alias("price_sum"), *ORDER_SUMS[2:]
     )
-    return sums.withColumn("n", F.when(F.col("part") == CRAFTSMEN, F.col("_n_made")).otherwise(F.col("n"))).where(
-        "n > 0"
-    ).drop("_n_made")
 
 
 def merge_counts(counts: DataFrame) -> DataFrame:
     """Counts with one row for each thing counted, from those of several sets of orders."""
-    columns = [c for c in counts.columns if c not in ORDER_SUMS]
-    return counts.groupBy(*columns).agg(*[F.sum(c).cast(counts.schema[c].dataType).alias(c) for c in ORDER_SUMS])
+    by = [c for c in counts.columns if c not in ORDER_SUMS]
+    return counts.groupBy(*by).agg(*[F.sum(c).cast(counts.schema[c].dataType).alias(c) for c in ORDER_SUMS])
+
+
+def _orders(wh: Warehouse, keys: DataFrame | None, key: str) -> DataFrame:
+    """Orders of the given keys."""
+    return restrict_to_keys(wh.f_order.select(*_FACT_USED), keys, key)
+
+
+def _monthly(rows: DataFrame, key: str, fee_rate: Decimal) -> DataFrame:
+    return rows.groupBy(key, "month").agg(*report_measures(rate=fee_rate)).withColumn("report_period", format_month("month"))
+
 
+def _monthly_orders(wh: Warehouse, keys: DataFrame | None, key: str) -> DataFrame:
+    return product_orders(wh.replace(f_order=_orders(wh, keys, key))).select(key, "month", "days", *order_sums(F.lit(True)))
 
-def _monthly(counts: DataFrame, keys: list[str], fee_rate: Decimal) -> DataFrame:
-    months = counts.where(F.col("part") == MONTHS).groupBy(*keys, "month").agg(*report_measures(rate=fee_rate))
-    return months.withColumn("report_period", format_month("month"))
 
+def _category_counts(wh: Warehouse, keys: DataFrame | None, key: str = "customer_id") -> DataFrame:
+    """Orders per (key, product_type)."""
+    return product_orders(wh.replace(f_order=_orders(wh, keys, key))).groupBy(key, "product_type").agg(F.count("*").alias("n"))
 
-def _category_votes() -> Column:
-    """Orders of a category; a NULL type counts zero."""
-    return F.when(F.col("product_type").isNull(), F.lit(0)).otherwise(F.col("n")).cast("bigint")
+
+def _category_votes(counts: DataFrame) -> DataFrame:
+    """Category counts in which a NULL type counts zero."""
+    n = F.when(F.col("product_type").isNull(), F.lit(0)).otherwise(F.col("n"))
+    return counts.withColumn("q_products", n.cast("bigint"))
+
+
+def _craftsman_counts(wh: Warehouse, keys: DataFrame | None) -> DataFrame:
+    """Orders per (customer, known craftsman); the product is not checked."""
+    counts = _orders(wh, keys, "customer_id").groupBy("customer_id", "craftsman_id").agg(F.count("*").alias("n"))
+    return known_only(counts, wh.d_craftsman, "craftsman_id")
 
 
 def _customer_attributes(wh: Warehouse) -> DataFrame:
@@ -135,9 +157,13 @@ def _customer_attributes(wh: Warehouse) -> DataFrame:
 def customer_monthly_metrics(
     wh: Warehouse, keys: DataFrame | None = None, fee_rate: Decimal = FEE_RATE, counts: DataFrame | None = None
 ) -> DataFrame:
-    """Spend, fee, status counts and median completion days per customer and creation month."""
-    counts = order_counts(wh, [MONTHS], keys) if counts is None else counts
-    return _monthly(counts, ["customer_id"], fee_rate).join(_customer_attributes(wh), "customer_id").select(*MONTHLY_COLUMNS)
+    """Spend, fee, status counts and median completion days per customer and creation month.
+
+    With ``counts``, stored :func:`order_counts`, the fact is not read.
+    """
+    rows = _monthly_orders(wh, keys, "customer_id") if counts is None else counts.where(F.col("part") == MONTHS)
+    monthly = _monthly(rows, "customer_id", fee_rate)
+    return monthly.join(_customer_attributes(wh), "customer_id").select(*MONTHLY_COLUMNS)
 
 
 def order_metrics(
@@ -155,7 +181,7 @@ def order_metrics(
 
 def rank_customer_categories(wh: Warehouse, keys: DataFrame | None = None) -> DataFrame:
     """Every product category of each customer ranked by all-time order count."""
-    counts = order_counts(wh, [CATEGORIES], keys).withColumn("q_products", _category_votes())
+    counts = _category_votes(_category_counts(wh, keys))
     ranked = rank_by_count(
         known_only(counts, wh.d_customer, "customer_id"), "customer_id", "q_products", "top_product"
     )
@@ -164,16 +190,13 @@ def rank_customer_categories(wh: Warehouse, keys: DataFrame | None = None) -> Da
 
 def rank_customer_craftsmen(wh: Warehouse, keys: DataFrame | None = None) -> DataFrame:
     """Every craftsman of each customer ranked by all-time order count."""
-    counts = order_counts(wh, [CRAFTSMEN], keys).withColumnRenamed("n", "q_craftsman")
+    counts = _craftsman_counts(wh, keys).withColumnRenamed("n", "q_craftsman")
     ranked = rank_by_count(
         known_only(counts, wh.d_customer, "customer_id"), "customer_id", "q_craftsman", "top_craftsman"
     )
     return ranked.select("customer_id", "top_craftsman", "craftsman_id", "q_craftsman")
 
 
-CUSTOMER_PARTS = [MONTHS, CATEGORIES, CRAFTSMEN]
-
-
 def customer_report(
     wh: Warehouse,
     keys: DataFrame | None = None,
@@ -185,16 +208,24 @@ def customer_report(
 
     A customer with report orders but no order from a known craftsman has no
     rows. ``ties='first'`` breaks ties by the smallest value and is
-    deterministic; ``ties='all'`` keeps one row per tied combination.
-    ``counts`` are the orders' :func:`order_counts`, if they are stored; the
-    fact is not read then.
+    deterministic; ``ties='all'`` keeps one row per tied combination. With
+    ``counts``, stored :func:`order_counts`, the fact is not read.
     """
-    counts = order_counts(wh, CUSTOMER_PARTS, keys) if counts is None else counts
-    is_category, is_craftsman = F.col("part") == CATEGORIES, F.col("part") == CRAFTSMEN
-    both = with_top_value(counts, "customer_id", "product_type", F.when(is_category, _category_votes()), "top_product_category", ties)
-    both = with_top_value(both, "customer_id", "craftsman_id", F.when(is_craftsman, F.col("n")), "top_craftsman_id", ties)
-    monthly = _monthly(both, ["customer_id", "top_product_category", "top_craftsman_id"], fee_rate)
-    return monthly.join(_customer_attributes(wh), "customer_id").select(*REPORT_COLUMNS)
+    if counts is None:
+        categories, craftsmen = _category_counts(wh, keys), _craftsman_counts(wh, keys)
+    else:
+        categories, craftsmen = (counts.where(F.col("part") == part) for part in (CATEGORIES, CRAFTSMEN))
+    category = top_per_group(
+        _category_votes(categories), "customer_id", "product_type", "q_products", ties
+    ).withColumnRenamed("product_type", "top_product_category")
+    craftsman = top_per_group(
+        craftsmen, "customer_id", "craftsman_id", "n", ties
+    ).withColumnRenamed("craftsman_id", "top_craftsman_id")
+    return (
+        customer_monthly_metrics(wh, keys, fee_rate, counts).join(category, "customer_id")
+        .join(craftsman, "customer_id")
+        .select(*REPORT_COLUMNS)
+    )
 
 
 def customer_report_expanded(
@@ -231,16 +262,16 @@ def craftsman_report(
     Orders need a known craftsman and product; the customer is not checked.
     The plan has the same shape as that of the customer report.
     """
-    counts = order_counts(wh, [MONTHS, CATEGORIES], keys, "craftsman_id")
-    votes = F.when(F.col("part") == CATEGORIES, _category_votes())
-    monthly = _monthly(
-        with_top_value(counts, "craftsman_id", "product_type", votes, "top_product_category"),
-        ["craftsman_id", "top_product_category"], fee_rate,
+    monthly = _monthly(_monthly_orders(wh, keys, "craftsman_id"), "craftsman_id", fee_rate)
+    categories = _category_votes(_category_counts(wh, keys, "craftsman_id"))
+    top = top_per_group(categories, "craftsman_id", "product_type", "q_products").withColumnRenamed(
+        "product_type", "top_product_category"
     )
     attributes = wh.d_craftsman.select(
         *CRAFTSMAN_COLUMNS, F.col("load_dttm").alias("craftsman_load_dttm")
     )
     return (
-        monthly.join(attributes, "craftsman_id")
+        monthly.join(top, "craftsman_id")
+        .join(attributes, "craftsman_id")
         .select(*CRAFTSMAN_REPORT_COLUMNS)
     )

@@ -3,7 +3,7 @@
 The four order tables are streams; their lookup tables are static, so every
 conform step is a stream-static inner join that keeps no state. The union is
 deduplicated over all 19 columns with ``dropDuplicates``, whose state holds
-each distinct staged row once, and appended to the staged table by the file
+each distinct staged row once, on disk (RocksDB) instead of in the heap, and appended to the staged table by the file
 sink, whose log makes each batch's files visible exactly once.
 """
 
@@ -21,6 +21,8 @@ from atelier.plans.consolidation import (
 from atelier.schemas import STAGED_COLUMNS
 from atelier.sources.tables import Sources
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 
 def staged_order_stream(
     wide: DataFrame,
@@ -51,4 +53,11 @@ def append_staged(stream: DataFrame, staged_path: str, checkpoint: str, availabl
         .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    # a query keeps the settings that it starts with
+    conf = stream.sparkSession.conf
+    before = conf.get(_STATE_STORE)
+    conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        return writer.start()
+    finally:
+        conf.set(_STATE_STORE, before)

@@ -22,16 +22,28 @@ def no_broadcast(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
 
 
-@pytest.mark.parametrize("build", [report.customer_report, report.craftsman_report, report.customer_monthly_metrics])
-@pytest.mark.parametrize("with_keys", [False, True])
-def test_reports_scan_the_fact_once_and_write_nothing(spark, sf_small, no_broadcast, build, with_keys):
+@pytest.mark.parametrize("build, scans", [
+    (report.customer_report, 3), (report.craftsman_report, 2), (report.customer_monthly_metrics, 1), (report.order_counts, 1),
+])
+def test_reports_read_the_columns_they_sum_and_write_no_orders(spark, sf_small, no_broadcast, build, scans):
+    text = plan_text(build(read_warehouse(spark, sf_small)))
+    reads = re.findall(r"FileScan parquet \[([^\]]*)\][^\n]*f_order.parquet", text)
+    assert len(reads) == scans and not any("load_dttm" in columns for columns in reads)
+    # a scan for favourites reads no dates
+    assert sum("order_created_date" in columns for columns in reads) == 1
+    # nothing is read back that the report wrote itself
+    assert text.count("FileScan") == len(re.findall(r"/(?:f_order|d_\w+)\.parquet", text))
+
+
+def test_reports_from_stored_counts_equal_those_from_orders(spark, sf_small):
     wh = read_warehouse(spark, sf_small)
-    key = "craftsman_id" if build is report.craftsman_report else "customer_id"
-    text = plan_text(build(wh, getattr(wh, f"d_{key[:-3]}").select(key) if with_keys else None))
-    assert text.count("f_order.parquet") == 1
-    assert "load_dttm" not in re.search(r"ReadSchema: [^\n]*order_created_date[^\n]*", text)[0]
-    # sums combine on the map side; everything else follows from them
-    assert "partial_sum" in text and "order-groups" not in text
+    halves = [wh.f_order.where(f"order_id % 2 = {i}") for i in (0, 1)]
+    counts = report.merge_counts(report.order_counts(wh.replace(f_order=halves[0])).unionByName(
+        report.order_counts(wh.replace(f_order=halves[1]))))
+    for build in (report.customer_report, report.customer_monthly_metrics):
+        got, want = build(wh, counts=counts), build(wh)
+        assert "f_order.parquet" in plan_text(want) and got.schema == want.schema
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 
 
 def test_report_stays_in_the_jvm(spark, sf_small):
