@@ -24,6 +24,7 @@ from atelier.plans import (
     approximate,
     consolidation,
     identity,
+    lineage,
     model,
     quality,
     refresh,
@@ -263,6 +264,23 @@ def staged_order_lineage(spark: SparkSession, base_dir: str, load_ts: datetime =
     return warehouse.staged_order_lineage(delivered, wh.f_order, spark.read.parquet(folders["resolved_orders"]))
 
 
+def report_row_lineage(spark: SparkSession, base_dir: str, load_ts: datetime = NIGHTLY_LOAD_TS) -> DataFrame:
+    """After a load, the loads and source systems whose orders each customer report row counts.
+
+    The sources of all orders are brought up to date and published together
+    with the four warehouse tables.
+    """
+    store = new_store(spark, "report_row_lineage")
+    folders = write_warehouse_load(store, read_warehouse(spark, base_dir), _staged(spark, base_dir), load_ts)
+    sources = lineage.merge_order_sources(
+        read_table(spark, base_dir, "f_order_source"), consolidation.order_sources(read_sources(spark, base_dir)),
+        spark.read.parquet(folders["f_order"]), load_ts,
+    )
+    store.publish({**folders, "f_order_source": sources})
+    wh = warehouse_from_store(store)
+    return lineage.report_row_lineage(wh, store.read("f_order_source"), report.customer_report(wh))
+
+
 def update_customer_attributes(
     spark: SparkSession, base_dir: str, load_ts: datetime = NIGHTLY_LOAD_TS
 ) -> DataFrame:

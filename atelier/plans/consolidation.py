@@ -118,6 +118,13 @@ def delivered_rows(src: Sources) -> DataFrame:
     )
 
 
+def order_sources(src: Sources) -> DataFrame:
+    """The sources whose conformed rows hold each order: distinct (order_id, source)."""
+    return reduce(DataFrame.unionByName, [
+        df.select("order_id", F.lit(name).alias("source")) for name, df in conformed_sources(src).items()
+    ]).distinct()
+
+
 def _lost(driving: DataFrame, lookup: DataFrame, keys: list[str], source: str, lost_on: str) -> DataFrame:
     condition = reduce(
         lambda a, b: a & b, [driving[k] == lookup[k] for k in keys]

@@ -46,6 +46,7 @@ _TYPES = {
     "customer_birthday": T.DateType(),
     "customer_email": T.StringType(),
     "load_dttm": T.TimestampNTZType(),
+    "source": T.StringType(),
     "id": T.LongType(),
     "price_id": T.LongType(),
     "valid_from": T.DateType(),
@@ -79,6 +80,7 @@ TABLE_COLUMNS: dict[str, list[str]] = {
     "d_product": PRODUCT_COLUMNS + ["load_dttm"],
     "d_product_price": ["price_id", "product_id", "product_price", "valid_from", "valid_to", "load_dttm"],
     "f_order": FACT_COLUMNS,
+    "f_order_source": ["order_id", "source"],
     # control table of the incremental refresh
     "load_dates_external_source": ["id", "load_dttm"],
 }
