@@ -160,7 +160,19 @@ def quality_scores(docs: DataFrame, labels: DataFrame, learn_from: Column | None
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The documents that score at least ``threshold``, with all their columns."""
+    """The documents that score at least ``threshold``, with all their columns, whatever their names.
+
+    Texts are measured and judged in one step, so a task needs one Python
+    worker. Null texts score like empty ones, and repeated rows alike.
+    """
     model = _train(describe(docs, ["doc_id"]), labels, None)
-    described = describe(docs, docs.columns)
-    return described.where(_score(described, model) >= threshold).select("row.*")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("text").alias("text"))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, end in text_slices(batch["text"]):
+                part = batch.slice(begin, end - begin)
+                good = model.score(text_statistics(part["text"])) >= threshold
+                yield part.select(["row"]).filter(pa.array(good))
+
+    return rows.mapInArrow(keep, f"row {rows.schema['row'].dataType.simpleString()}").select("row.*")
