@@ -4,8 +4,9 @@ Every round hooks each node's larger neighbours to its smallest one, and then
 its smaller neighbours likewise, until every component is a star around its
 smallest node. The number of rounds grows with the logarithm of the longest
 chain, and no step gathers a component, or the neighbours of one node, in one
-place: the smallest neighbour is a grouped minimum with partial aggregation,
-and the joins can be split where one node has very many neighbours.
+memory: the smallest neighbour is a grouped minimum with partial aggregation.
+The edges of a node with very many neighbours pass through one task of a join,
+though, since Spark doesn't split a join whose other side is grouped on its key.
 """
 
 from __future__ import annotations
