@@ -22,6 +22,7 @@ from atelier.operators.ranking import TIES_ALL
 from atelier.plans import (
     analytics,
     approximate,
+    baskets,
     consolidation,
     identity,
     lineage,
@@ -29,6 +30,7 @@ from atelier.plans import (
     quality,
     refresh,
     report,
+    tracing,
     warehouse,
 )
 from atelier.schemas import SOURCE_TABLES, WAREHOUSE_TABLES
@@ -281,6 +283,28 @@ def report_row_lineage(spark: SparkSession, base_dir: str, load_ts: datetime = N
     return lineage.report_row_lineage(wh, store.read("f_order_source"), report.customer_report(wh))
 
 
+def explain_report_changes(spark: SparkSession, base_dir: str, load_ts: datetime = NIGHTLY_LOAD_TS) -> DataFrame:
+    """How a load changes each customer's monthly spend: orders added, removed and repriced."""
+    store = new_store(spark, "explain_report_changes")
+    before = read_warehouse(spark, base_dir)
+    store.publish(write_warehouse_load(store, before, _staged(spark, base_dir), load_ts))
+    after = warehouse_from_store(store)
+    reports = [
+        written(report.customer_report(wh).select("customer_id", "report_period", "sum_paid"), "report-spend") for wh in (before, after)
+    ]
+    return tracing.explain_report_changes(before, after, *reports, load_ts)
+
+
+def orders_missing_from_report(spark: SparkSession, base_dir: str, load_ts: datetime = NIGHTLY_LOAD_TS) -> DataFrame:
+    """Delivered orders that a load and the customer report after it lose, with the stage that loses them."""
+    store = new_store(spark, "orders_missing_from_report")
+    store.publish(write_warehouse_load(store, read_warehouse(spark, base_dir), _staged(spark, base_dir), load_ts))
+    wh = warehouse_from_store(store)
+    return tracing.orders_missing_from_report(
+        read_sources(spark, base_dir), store.read("staged_orders"), store.read("f_order_quarantine"), wh, report.customer_report(wh)
+    )
+
+
 def update_customer_attributes(
     spark: SparkSession, base_dir: str, load_ts: datetime = NIGHTLY_LOAD_TS
 ) -> DataFrame:
@@ -441,6 +465,11 @@ def top_products_by_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.top_products_by_orders(read_warehouse(spark, base_dir))
 
 
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each product, the ten others whose customers overlap most with its own."""
+    return baskets.products_bought_together(read_warehouse(spark, base_dir))
+
+
 def report_spend_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers whose report spend differs from their fact spend (none when correct)."""
     return analytics.report_spend_reconciliation(read_warehouse(spark, base_dir))
