@@ -29,6 +29,15 @@ _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _MATCHES = pa.list_(pa.struct([("item", pa.string()), ("words", pa.int64()), ("doc_word", pa.int64()), ("item_word", pa.int64())]))
 
 
+@dataclass
+class _Places:
+    """Every place of every window in the items, by window and then by the window beside it."""
+
+    key: np.ndarray  # of window and neighbour
+    item: np.ndarray
+    offset: np.ndarray
+
+
 @dataclass
 class _Windows:
     """Distinct windows of a benchmark block, and every place where each occurs."""
@@ -37,11 +46,20 @@ class _Windows:
     start: np.ndarray  # of one occurrence of each distinct window, in words
     length: np.ndarray
     first: np.ndarray  # first[w]:first[w + 1] are the places of window w
-    item: np.ndarray
-    offset: np.ndarray
+    before: _Places  # ordered by the window one word earlier
+    after: _Places  # ordered by the window one word later
+    width: int
     ids: list[str | None]
 
 
+#: Neighbours of a window at the edge of an item, and beside no window in a document; they never match.
+_ITEM_EDGE, _NO_WINDOW = -1, -2
+
+
+def _key(window: np.ndarray, neighbour: np.ndarray, windows: int) -> np.ndarray:
+    return window * (windows + 2) + neighbour + 2
+
+
 def _windows(ids: list, texts: pa.Array, width: int) -> _Windows:
     words = find_words(texts, ALPHANUMERIC)
     hashes, begins = shingles(words, width)
@@ -52,9 +70,17 @@ def _windows(ids: list, texts: pa.Array, width: int) -> _Windows:
     order = np.argsort(hashes, kind="stable")
     new = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[:1]]))
     sample = order[new]
+    window = np.empty(len(order), np.int64)
+    window[order] = np.repeat(np.arange(len(new)), np.diff(np.append(new, len(order))))
+
+    def places(step: int, edge: np.ndarray) -> _Places:
+        key = _key(window, np.where(edge, _ITEM_EDGE, np.roll(window, -step)), len(new))
+        by = np.argsort(key, kind="stable")
+        return _Places(key[by], item[by], offset[by])
+
     return _Windows(
-        words.hashes, words.first[item[sample]] + offset[sample], length[sample],
-        np.append(new, len(order)), item[order], offset[order], [None if i is None else str(i) for i in ids],
+        words.hashes, words.first[item[sample]] + offset[sample], length[sample], np.append(new, len(order)),
+        places(-1, offset == 0), places(1, offset == runs[item] - 1), width, [None if i is None else str(i) for i in ids],
     )
 
 
@@ -127,21 +153,43 @@ def _occurrences(words: Words, windows: _Windows) -> tuple[np.ndarray, np.ndarra
     return at - np.searchsorted(ends, at), window
 
 
-def _longest(words: Words, at: np.ndarray, window: np.ndarray, windows: _Windows) -> tuple[np.ndarray, ...]:
-    """The longest verbatim match of each document and item: windows that follow each other join up."""
-    n = windows.first[window + 1] - windows.first[window]
-    place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(windows.first[window], n)
-    at, length = np.repeat(at, n), np.repeat(windows.length[window], n)
-    item, offset = windows.item[place], windows.offset[place]
+def _edges(words: Words, at: np.ndarray, window: np.ndarray, windows: _Windows, step: int) -> tuple[np.ndarray, ...]:
+    """Where verbatim matches begin (``step`` -1) or end (1), as document, item, place in the text and in the item.
+
+    Inside a match the windows beside each other agree too. Only places whose
+    neighbour differs are listed, so repetitive texts and items don't pair all
+    their places.
+    """
+    places = windows.before if step < 0 else windows.after
     document = np.searchsorted(words.first, at, "right") - 1
+    whole = windows.length[window] == windows.width
+    begins = np.full(len(words.hashes) + 2, _NO_WINDOW)
+    begins[at[whole] + 1] = window[whole]
+    beside = at + step
+    inside = whole & (beside >= words.first[document]) & (beside < words.first[document + 1])
+    key = _key(window, np.where(inside, begins[beside + 1], _NO_WINDOW), len(windows.start))
+    first, last = windows.first[window], windows.first[window + 1]
+    low, high = np.searchsorted(places.key, key), np.searchsorted(places.key, key, "right")
+    low = np.maximum(low, first)
+    high = np.maximum(high, low)
+    n = low - first + last - high
+    row = np.repeat(np.arange(len(at)), n)
+    place = np.arange(n.sum()) - (np.cumsum(n) - n)[row] + first[row]
+    place += np.where(place >= low[row], (high - low)[row], 0)
+    at, item, offset, document = at[row], places.item[place], places.offset[place], document[row]
     order = np.lexsort((at, at - offset, item, document))
-    at, length, item, offset, document = (x[order] for x in (at, length, item, offset, document))
-    follows = np.zeros(len(at), bool)
-    follows[1:] = (np.diff(at) == 1) & (np.diff(offset) == 1) & (np.diff(item) == 0) & (np.diff(document) == 0)
-    begin = np.flatnonzero(~follows)
-    last = np.append(begin[1:], len(at)) - 1 if len(begin) else begin
-    words_matched = at[last] - at[begin] + length[last]
-    at, item, offset, document = at[begin], item[begin], offset[begin], document[begin]
+    return document[order], item[order], at[order], offset[order], row[order]
+
+
+def _longest(words: Words, at: np.ndarray, window: np.ndarray, windows: _Windows) -> tuple[np.ndarray, ...]:
+    """The longest verbatim match of each document and item.
+
+    Matches with the same shift between text and item don't overlap, so the
+    n-th beginning belongs to the n-th end.
+    """
+    _, _, last, _, row = _edges(words, at, window, windows, 1)
+    document, item, at, offset, _ = _edges(words, at, window, windows, -1)
+    words_matched = last - at + windows.length[window[row]]
     best = np.lexsort((at, -words_matched, item, document))
     new = np.ones(len(best), bool)
     new[1:] = (np.diff(document[best]) != 0) | (np.diff(item[best]) != 0)

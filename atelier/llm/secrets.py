@@ -77,8 +77,9 @@ def credential_parts(text: str, reach: int) -> list[dict]:
     }
     secrets = _merged(found["assign"], found["hex"])
     if secrets or found["access"]:
-        free = [m.span() for m in _KEY.finditer(text)]
-        free = [s for s in free if not _near([s], secrets, -1)]
+        keys = [m.span() for m in _KEY.finditer(text)]
+        taken = set(_near(keys, secrets, -1))
+        free = [s for s in keys if s not in taken]
         found["key"] = _near(free, found["access"], reach)
         found["user"] = _near([m.span() for m in _USER.finditer(text)], secrets, reach)
         endpoints = [m.span() for m in _ENDPOINT.finditer(text)]

@@ -1,7 +1,9 @@
 import hashlib
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from atelier.llm import contamination
@@ -70,3 +72,42 @@ def test_removal_keeps_columns_and_clean_rows(spark):
 def test_suffix_array_orders_suffixes():
     keys = np.random.default_rng(1).integers(1, 4, 300).astype(np.uint64)
     assert suffix_array(keys, 300).tolist() == sorted(range(300), key=lambda i: keys[i:].tolist())
+
+
+def longest_match(text, item, width):
+    """The longest run of words in both, at least a window of the item, and its first place in the text."""
+    best = (0, 0)
+    least = min(width, len(item))
+    for at in range(len(text)):
+        for offset in range(len(item)):
+            n = 0
+            while at + n < len(text) and offset + n < len(item) and text[at + n] == item[offset + n]:
+                n += 1
+            if n >= least and (-n, at) < best:
+                best = (-n, at)
+    return -best[0], best[1]
+
+
+@pytest.mark.parametrize("width", [1, 2, 4])
+def test_longest_match_equals_brute_force_on_repetitive_texts(width):
+    rng = np.random.default_rng(width)
+    draw = lambda most: [" ".join(rng.choice(["a", "b", "c"], int(rng.integers(0, most)), p=[0.7, 0.2, 0.1])) for _ in range(40)]
+    texts, items = draw(40), draw(20)
+    windows = contamination._windows(list(range(len(items))), pa.array(items), width)
+    _, _, matches = contamination._search(pa.array(texts), None, windows)
+    for text, found in zip(texts, matches.to_pylist()):
+        expected = {str(i): longest_match(text.split(), item.split(), width) for i, item in enumerate(items) if item}
+        assert {m["item"]: (m["words"], m["doc_word"]) for m in found} == {i: m for i, m in expected.items() if m[0]}
+        for m in found:
+            item = items[int(m["item"])].split()
+            assert item[m["item_word"]:][:m["words"]] == text.split()[m["doc_word"]:][:m["words"]]
+
+
+def test_one_word_a_million_times_needs_little_memory():
+    windows = contamination._windows(["i"], pa.array(["ab " * 500]), 10)
+    tracemalloc.start()
+    counts, _, matches = contamination._search(pa.array(["ab " * 1_000_000]), None, windows)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert counts.to_pylist() == [1_000_000] and matches.to_pylist()[0][0]["words"] == 500
+    assert peak < 1 << 30
