@@ -24,6 +24,9 @@ from atelier.llm.words import ALPHANUMERIC, Words, find_words, shingles, text_sl
 #: Most benchmark text that is searched at once, in bytes.
 BLOCK_BYTES = 32 << 20
 
+#: Cells that mark which windows a slice of texts may hold; a power of two.
+CELLS = 1 << 23
+
 MATCH = "struct<item: string, words: bigint, doc_word: bigint, item_word: bigint>"
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _MATCHES = pa.list_(pa.struct([("item", pa.string()), ("words", pa.int64()), ("doc_word", pa.int64()), ("item_word", pa.int64())]))
@@ -45,6 +48,7 @@ class _Windows:
     words: np.ndarray  # hashes of all item words, one item after another
     start: np.ndarray  # of one occurrence of each distinct window, in words
     length: np.ndarray
+    hashes: np.ndarray
     first: np.ndarray  # first[w]:first[w + 1] are the places of window w
     before: _Places  # ordered by the window one word earlier
     after: _Places  # ordered by the window one word later
@@ -79,7 +83,7 @@ def _windows(ids: list, texts: pa.Array, width: int) -> _Windows:
         return _Places(key[by], item[by], offset[by])
 
     return _Windows(
-        words.hashes, words.first[item[sample]] + offset[sample], length[sample], np.append(new, len(order)),
+        words.hashes, words.first[item[sample]] + offset[sample], length[sample], hashes[sample], np.append(new, len(order)),
         places(-1, offset == 0), places(1, offset == runs[item] - 1), width, [None if i is None else str(i) for i in ids],
     )
 
@@ -124,6 +128,17 @@ def _bisect(keys: np.ndarray, low: np.ndarray, high: np.ndarray, sought: np.ndar
     return low
 
 
+def _possible(words: Words, windows: _Windows) -> np.ndarray:
+    """Windows worth a search in these texts: all that occur, and the few others that share a marked cell.
+
+    So the search depends on the texts, hardly on the size of the benchmark.
+    Windows of short items are always searched.
+    """
+    marked = np.zeros(CELLS, bool)
+    marked[shingles(words, windows.width)[0] & np.uint64(CELLS - 1)] = True
+    return np.flatnonzero(marked[windows.hashes & np.uint64(CELLS - 1)] | (windows.length < windows.width))
+
+
 def _occurrences(words: Words, windows: _Windows) -> tuple[np.ndarray, np.ndarray]:
     """Each (word position, window) at which a window occurs within one document."""
     ends = words.first[1:] + np.arange(len(words.counts))
@@ -131,8 +146,8 @@ def _occurrences(words: Words, windows: _Windows) -> tuple[np.ndarray, np.ndarra
     keys[np.arange(len(words.hashes)) + words.documents] = np.maximum(words.hashes, np.uint64(1))
     longest = int(windows.length.max(initial=0))
     suffixes = suffix_array(keys, longest)
-    alive = np.arange(len(windows.start))
-    low, high = np.zeros(len(alive), np.int64), np.full(len(alive), len(suffixes))
+    alive = _possible(words, windows)
+    low, high = np.zeros(len(windows.start), np.int64), np.full(len(windows.start), len(suffixes))
     for depth in range(longest):
         going = alive[windows.length[alive] > depth]
         sought = np.maximum(windows.words[windows.start[going] + depth], np.uint64(1))
