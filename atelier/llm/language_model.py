@@ -37,9 +37,11 @@ _END = np.uint64(0x1F83D9ABFB41BD6B)
 #: (hash seed, distances of the words that make up the feature)
 _FEATURES = ((1, (1,)), (2, (1, 2)), (3, (2,)), (4, (3,)))
 #: Counts that are assumed for each feature, shared out like those of all classes.
-_PRIOR = 4.0
+_PRIOR = 64.0
 #: Several features speak for the same class, so each moves by a part of what it alone would.
 _DAMPING = 0.5
+#: Training ends when an update moves the weights of observed classes by no more than this on average.
+_SETTLED = 0.01
 _STEP = 2048
 
 
@@ -118,14 +120,15 @@ def _observe(texts: pa.Array, table: np.ndarray) -> None:
         np.add.at(table.reshape(-1), classes * ROWS + rows, np.float32(1))
 
 
-def train_weights(docs: DataFrame, updates: int = 2) -> tuple[np.ndarray, np.ndarray]:
+def train_weights(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Weights of all features, and the classes' scores without any.
 
     The gradient is the difference between how often a class was observed
     after a feature and how often the model expects it there. Each update
     sums both over all texts and moves each weight by the logarithm of their
-    ratio, damped. Before the first, expectations follow from the classes'
-    shares alone.
+    ratio, damped. The assumed counts hold weights of rare features near 0.
+    Before the first update, expectations follow from the classes' shares
+    alone. Training ends when an update hardly moves the weights in use.
     """
     observed = _add_up(docs, _observe)
     totals = observed.sum(0) / len(_FEATURES) + 0.5
@@ -133,20 +136,22 @@ def train_weights(docs: DataFrame, updates: int = 2) -> tuple[np.ndarray, np.nda
     bias = np.log(share).astype(np.float32)
     expected = observed.sum(1, keepdims=True) * share
     weights = np.zeros((ROWS, CLASSES), np.float32)
-    for update in range(updates):
-        if update:
-            sent = docs.sparkSession.sparkContext.broadcast(weights)
+    while True:
+        assumed = _PRIOR * share
+        step = _DAMPING * np.log((observed + assumed) / (expected + assumed * np.exp(weights)))
+        weights = weights + step.astype(np.float32)
+        if (observed * np.abs(step)).sum() <= _SETTLED * observed.sum():
+            return weights, bias
+        sent = docs.sparkSession.sparkContext.broadcast(weights)
 
-            def expect(texts: pa.Array, table: np.ndarray, sent=sent) -> None:
-                tokens, _, counts = _tokens(texts)
-                features = _features(tokens, counts)
-                for chances, of_class in zip(_chances(features, sent.value, bias), table):
-                    for rows in features:
-                        of_class += np.bincount(rows, chances, ROWS)
+        def expect(texts: pa.Array, table: np.ndarray, sent=sent) -> None:
+            tokens, _, counts = _tokens(texts)
+            features = _features(tokens, counts)
+            rows = np.concatenate(features)
+            for chances, of_class in zip(_chances(features, sent.value, bias), table):
+                of_class += np.bincount(rows, np.tile(chances, len(features)), ROWS)
 
-            expected = _add_up(docs, expect)
-        weights = weights + (_DAMPING * np.log((observed + _PRIOR * share) / (expected + _PRIOR * share))).astype(np.float32)
-    return weights, bias
+        expected = _add_up(docs, expect)
 
 
 def count_tokens(docs: DataFrame) -> DataFrame:
@@ -193,7 +198,7 @@ def _frequent_from(counts: DataFrame) -> int:
     return math.ceil(2 ** (least / 8) - 1e-6)
 
 
-def language_model_scores(docs: DataFrame, learn_from: Column, text: str = "text", updates: int = 2) -> DataFrame:
+def language_model_scores(docs: DataFrame, learn_from: Column, text: str = "text") -> DataFrame:
     """Log10 probabilities of every text, under this model and under word counts alone.
 
     The model learns from the rows that ``learn_from`` selects. Tokens are
@@ -207,7 +212,7 @@ def language_model_scores(docs: DataFrame, learn_from: Column, text: str = "text
     texts = docs.select("doc_id", F.coalesce(text, F.lit("")).alias("text"))
     training = texts.where(learn_from)
     counts = count_tokens(training)
-    weights, bias = train_weights(training, updates)
+    weights, bias = train_weights(training)
     of_class = {r["class"]: (r.n, r.distinct) for r in counts.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).collect()}
     total, distinct = (sum(c[k] for c in of_class.values()) for k in (0, 1))
     mass = np.array([n + 0.5 * (kinds + 1) for n, kinds in (of_class.get(k, (0, 0)) for k in range(CLASSES))])

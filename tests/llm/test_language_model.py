@@ -3,11 +3,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from atelier.llm import language_model
-from atelier.llm.language_model import CLASSES, ROWS, _chances, language_model_scores
+from atelier.llm.language_model import _PRIOR, CLASSES, ROWS, _chances, _features, _tokens, language_model_scores, train_weights
 
 
 def tokens(text):
@@ -60,3 +61,17 @@ def test_nothing_to_learn_from(spark):
     assert {(r.n_tokens, r.n_known, r.train_tokens) for r in rows} == {(3, 0, 0), (1, 0, 0)}
     assert all(math.isfinite(r.score) and r.score < 0 for r in rows)
     assert language_model_scores(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_training_goes_on_until_weights_settle(spark):
+    texts = [text for _, text in corpus() if text]
+    weights, bias = train_weights(spark.createDataFrame([(t,) for t in texts], "text string"))
+    tokens_, classes, counts = _tokens(pa.array(texts))
+    features = _features(tokens_, counts)
+    chances = _chances(features, weights, bias)
+    assumed = _PRIOR * np.exp(bias)
+    moved = 0
+    for c in range(CLASSES):
+        observed, expected = (sum(np.bincount(rows, x, ROWS) for rows in features) for x in (classes == c, chances[c]))
+        moved += (observed * np.abs(np.log((observed + assumed[c]) / (expected + assumed[c] * np.exp(weights[:, c]))))).sum()
+    assert moved < 0.02 * len(features) * len(tokens_)
