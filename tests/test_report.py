@@ -8,6 +8,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from atelier.plans import report
 from atelier.schemas import SCHEMAS
@@ -106,6 +107,13 @@ def test_order_grain_and_expansion(wh):
     assert got == want and len(rows) == 20
 
 
+def test_expansion_of_a_large_customer_is_made_by_several_tasks(wh):
+    expanded = report.customer_report_expanded(wh, slice_pairs=2)
+    tasks = expanded.where("customer_id = 1").groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 1 and sum(r["count"] for r in tasks) == 16
+    assert expanded.exceptAll(report.customer_report_expanded(wh)).isEmpty() and expanded.count() == 20
+
+
 def test_ranks_share_ties(wh):
     ranks = {(r["customer_id"], r["product_type"]): r["top_product"]
              for r in report.rank_customer_categories(wh).collect()}
