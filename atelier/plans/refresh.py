@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from atelier.functions.measures import latest_of, timestamp_literal
 from atelier.operators.upsert import insert_rows
-from atelier.plans.report import craftsman_report, customer_report
+from atelier.plans.report import craftsman_report, customer_report, restrict_to_keys
 from atelier.schemas import (
     CRAFTSMAN_REPORT_SCHEMA,
     CUSTOMER_COLUMNS,
@@ -102,9 +102,21 @@ def delta_insert_keys(delta: DataFrame, key: str = "customer_id") -> DataFrame:
     )
 
 
+def history_of(wh: Warehouse, keys: DataFrame, key: str = "customer_id") -> Warehouse:
+    """The warehouse with only the orders of the given keys, without their ids, picked once and written.
+
+    A report straight on top of the pick would keep the pick's partitions by
+    key: all orders of a very large customer would be picked, sorted and
+    grouped in one task, once per aggregate. From files, they are grouped where
+    they lie, and Spark can split the pick itself.
+    """
+    orders = restrict_to_keys(wh.f_order.drop("order_id", "load_dttm"), keys, key)
+    return wh.replace(f_order=written(orders, "changed-orders"))
+
+
 def recompute_rows(wh: Warehouse, keys: DataFrame) -> DataFrame:
     """Report rows of the given customers from their whole history."""
-    return customer_report(wh, keys=keys)
+    return customer_report(history_of(wh, keys))
 
 
 def apply_inserts(mart: DataFrame, rows: DataFrame) -> DataFrame:
@@ -217,7 +229,7 @@ def incremental_craftsman_refresh(
     if extra_keys is not None:
         changed = changed.unionByName(extra_keys.select("craftsman_id"))
     changed = checkpointed(changed.where(F.col("craftsman_id").isNotNull()).distinct())
-    rows = craftsman_report(wh, keys=changed)
+    rows = craftsman_report(history_of(wh, changed, "craftsman_id"))
     new_mart = apply_updates(mart, rows, changed, key="craftsman_id")
     new_log = advance_watermark(load_log, delta, on_empty)
     return Refresh(

@@ -72,6 +72,20 @@ def test_refresh_delta_scans_the_fact_once(spark, sf_small):
     assert len(re.findall(r"PushedFilters: \[[^\]]*GreaterThan\(load_dttm", text)) == 3
 
 
+@pytest.mark.parametrize("key, build", [("customer_id", report.customer_report), ("craftsman_id", report.craftsman_report)])
+def test_changed_keys_are_picked_apart_from_the_report(spark, sf_small, no_broadcast, key, build):
+    wh = read_warehouse(spark, sf_small)
+    keys = wh.f_order.where("order_id % 50 = 0").select(key).distinct()
+    if key == "customer_id":
+        rows = refresh.recompute_rows(wh, keys)
+    else:
+        rows = build(refresh.history_of(wh, keys, key))
+    # the pick keeps all orders of a key in one task, so the report's sorts and groups must not follow in it
+    assert not re.search(r"/f_order\.parquet", plan_text(rows))
+    want = build(wh, keys=keys)
+    assert not want.isEmpty() and rows.exceptAll(want).isEmpty() and want.exceptAll(rows).isEmpty()
+
+
 def test_top_k_is_limited_before_the_shuffle(spark, sf_small):
     text = plan_text(analytics.top_craftsmen_monthly(read_warehouse(spark, sf_small)))
     assert "WindowGroupLimit" in text and "Partial" in text
