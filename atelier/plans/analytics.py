@@ -28,6 +28,7 @@ from atelier.functions.measures import (
 )
 from atelier.plans.report import customer_report, known_only, product_orders
 from atelier.schemas import SUM_PRICE
+from atelier.session import written
 from atelier.sources.tables import Warehouse
 
 
@@ -221,16 +222,21 @@ def spend_at_order_time_price(wh: Warehouse, prices: DataFrame) -> DataFrame:
     and day before they meet the periods. The spend at current prices, which
     the monthly reports use, stands beside it. Orders of products without a
     period are left out; customers need not be known.
+
+    Periods get the current price first and are written, so that orders meet
+    prices in a single join. Spark splits the orders of a very popular product
+    over several tasks only if no other join by product follows.
     """
     days = wh.f_order.groupBy("customer_id", "product_id", "order_created_date").agg(
         F.count(F.lit(1)).alias("n")
     )
     periods = prices.select("product_id", F.col("product_price").alias("_then"), "valid_from", "valid_to")
     current = wh.d_product.select("product_id", F.col("product_price").alias("_now"))
+    both = written(periods.join(current, "product_id", "left"), "price-periods")
     day = F.col("order_created_date")
-    priced = days.join(periods, "product_id").where(
+    priced = days.join(both, "product_id").where(
         (day >= F.col("valid_from")) & (F.col("valid_to").isNull() | (day < F.col("valid_to")))
-    ).join(current, "product_id", "left")
+    )
     n = F.col("n").cast("decimal(20,0)")
     grouped = priced.groupBy("customer_id", month_start("order_created_date").alias("month")).agg(
         F.sum("n").cast("bigint").alias("n_orders"),

@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 
 from atelier.plans import analytics, approximate, refresh, report
-from atelier.schemas import LOAD_LOG_SCHEMA
+from atelier.schemas import LOAD_LOG_SCHEMA, SCHEMAS
 from atelier.sources.tables import read_warehouse
 
 
@@ -89,3 +89,31 @@ def test_changed_keys_are_picked_apart_from_the_report(spark, sf_small, no_broad
 def test_top_k_is_limited_before_the_shuffle(spark, sf_small):
     text = plan_text(analytics.top_craftsmen_monthly(read_warehouse(spark, sf_small)))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_orders_of_a_popular_product_meet_their_prices_in_several_tasks(spark, sf_small, no_broadcast):
+    conf = {
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    previous = {name: spark.conf.get(name, None) for name in conf}
+    # invented orders: nine in ten are of product 1
+    orders = spark.range(40_000).selectExpr(
+        "id order_id", "if(id % 10 = 0, id % 500, 1) product_id", "1L craftsman_id", "id customer_id",
+        "date'2025-01-01' order_created_date", "date'2025-01-02' order_completion_date", "'done' order_status",
+        "timestamp_ntz'2025-01-03 00:00:00' load_dttm",
+    )
+    prices = spark.range(500).selectExpr(
+        "id price_id", "id product_id", "cast(id as decimal(18,2)) product_price", "date'1900-01-01' valid_from",
+        "cast(null as date) valid_to", "timestamp_ntz'2025-01-03 00:00:00' load_dttm",
+    )
+    assert prices.columns == SCHEMAS["d_product_price"].fieldNames()
+    try:
+        for name, value in conf.items():
+            spark.conf.set(name, value)
+        spend = analytics.spend_at_order_time_price(read_warehouse(spark, sf_small).replace(f_order=orders), prices)
+        assert len(spend.collect()) == 40_000
+        assert "skew=true" in plan_text(spend)
+    finally:
+        for name, value in previous.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
