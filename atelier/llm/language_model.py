@@ -43,6 +43,8 @@ _DAMPING = 0.5
 #: Training ends when an update moves the weights of observed classes by no more than this on average.
 _SETTLED = 0.01
 _STEP = 2048
+#: Tasks that add up a table of weights, for each core.
+_TASKS_PER_CORE = 2
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -88,14 +90,19 @@ def _chances(features: list[np.ndarray], weights: np.ndarray, bias: np.ndarray)
 
 
 def _add_up(docs: DataFrame, per_slice: Callable[[pa.Array, np.ndarray], None]) -> np.ndarray:
-    """Sum a table of weights' size over all texts: per task, then per block over all tasks."""
+    """Sum a table of weights' size over all texts: per task, then per block over all tasks.
+
+    Each task writes a whole table, however few texts it has. So many small
+    partitions are read by a few tasks for each core, and a task adds up in
+    double precision, as it may see a word very often.
+    """
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros((CLASSES, ROWS), np.float32)
+        table = np.zeros((CLASSES, ROWS))
         for batch in batches:
             for begin, end in text_slices(batch["text"]):
                 per_slice(batch["text"].slice(begin, end - begin), table)
-        blocks = table.reshape(-1, _BLOCK)
+        blocks = table.astype(np.float32).reshape(-1, _BLOCK)
         yield pa.RecordBatch.from_pydict({"block": np.arange(len(blocks)), "cells": [block.tobytes() for block in blocks]})
 
     def of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +113,8 @@ def _add_up(docs: DataFrame, per_slice: Callable[[pa.Array, np.ndarray], None])
         yield pa.RecordBatch.from_pydict({"block": pa.array(list(sums), pa.int64()), "cells": pa.array([s.tobytes() for s in sums.values()], pa.binary())})
 
     schema = "block bigint, cells binary"
-    added = docs.select("text").mapInArrow(of_task, schema).repartition("block").mapInArrow(of_blocks, schema)
+    tasks = _TASKS_PER_CORE * docs.sparkSession.sparkContext.defaultParallelism
+    added = docs.select("text").coalesce(tasks).mapInArrow(of_task, schema).repartition("block").mapInArrow(of_blocks, schema)
     table = np.zeros((CLASSES * ROWS // _BLOCK, _BLOCK))
     for row in added.collect():
         table[row.block] = np.frombuffer(row.cells)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from atelier.llm import language_model
-from atelier.llm.language_model import _PRIOR, CLASSES, ROWS, _chances, _features, _tokens, language_model_scores, train_weights
+from atelier.llm.language_model import _PRIOR, CLASSES, ROWS, _add_up, _chances, _features, _tokens, language_model_scores, train_weights
 
 
 def tokens(text):
@@ -75,3 +75,15 @@ def test_training_goes_on_until_weights_settle(spark):
         observed, expected = (sum(np.bincount(rows, x, ROWS) for rows in features) for x in (classes == c, chances[c]))
         moved += (observed * np.abs(np.log((observed + assumed[c]) / (expected + assumed[c] * np.exp(weights[:, c]))))).sum()
     assert moved < 0.02 * len(features) * len(tokens_)
+
+
+def test_many_small_partitions_make_few_tables(spark):
+    docs = spark.range(100).selectExpr("string(id) AS text").repartition(100, "text")
+    tables = spark.sparkContext.accumulator(0)
+
+    def length(texts, table):
+        tables.add(int(not table.any()))
+        table += len(texts)
+
+    assert (_add_up(docs, length) == 100).all()
+    assert tables.value <= 2 * spark.sparkContext.defaultParallelism
