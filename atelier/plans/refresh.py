@@ -108,8 +108,11 @@ def history_of(wh: Warehouse, keys: DataFrame, key: str = "customer_id") -> Ware
     A report straight on top of the pick would keep the pick's partitions by
     key: all orders of a very large customer would be picked, sorted and
     grouped in one task, once per aggregate. From files, they are grouped where
-    they lie, and Spark can split the pick itself.
+    they lie, and Spark can split the pick itself. The keys are written first
+    for the same reason: the task that picks a customer's orders would also
+    sort and join them once more to find out whether the customer changed.
     """
+    keys = written(keys.select(key).distinct(), "changed-keys")
     orders = restrict_to_keys(wh.f_order.drop("order_id", "load_dttm"), keys, key)
     return wh.replace(f_order=written(orders, "changed-orders"))
 

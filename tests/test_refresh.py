@@ -74,3 +74,14 @@ def test_craftsman_refresh_equals_rebuild(spark):
     full = report.craftsman_report(after)
     assert result.mart.exceptAll(full).count() == 0 and full.exceptAll(result.mart).count() == 0
     assert sorted(r[0] for r in result.changed.collect()) == [100, 101]
+
+
+def test_changed_keys_are_found_before_their_orders_are_picked(spark, monkeypatch):
+    wh, pick, seen = make_warehouse(spark), refresh.restrict_to_keys, []
+    monkeypatch.setattr(refresh, "restrict_to_keys", lambda df, keys, key: seen.append(keys) or pick(df, keys, key))
+    changed = wh.f_order.join(wh.d_customer.where("customer_id = 1"), "customer_id").select("customer_id")
+    picked = refresh.history_of(wh, changed).f_order
+    assert picked.count() == wh.f_order.where("customer_id = 1").count() > 1
+    # the task that picks orders reads the keys from files, and does not join and group to find them
+    plan = seen[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "Relation" in plan and "Join" not in plan and "Aggregate" not in plan
